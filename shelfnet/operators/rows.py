@@ -48,12 +48,15 @@ def rows_with_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """All rows whose ``value`` equals the group's maximum (ties kept).
 
     The maximum is a partial aggregation and the rows are matched back by an
-    equi-join, which adaptive execution splits when one key is skewed. Groups
-    whose values are all null keep every row, as a rank over nulls would.
+    equi-join (null keys match each other), which adaptive execution splits
+    when one key is skewed. Groups whose values are all null keep every row,
+    as a rank over nulls would.
     """
+    from shelfnet.operators.joins import null_safe_join
+
     keys = list(keys)
     best = df.groupBy(*keys).agg(F.max(value).alias("_best"))
-    joined = df.join(best, keys, "inner")
+    joined = null_safe_join(df, best, keys, "inner")
     return joined.filter(F.col(value).eqNullSafe(F.col("_best"))).drop("_best")
 
 

@@ -309,10 +309,21 @@ MERGED_MATCHES_SQL = """(SELECT ros_entity_number, ros_physical_state, FSCSKEY,
          SELECT ros_entity_number, upper(trim(ros_physical_state)), FSCSKEY, FSCS_SEQ, 2, 'prior' FROM prior_matches))
  WHERE _rn = 1)"""
 
-LATEST_OUTLETS_SQL = """(SELECT * EXCLUDE (_rn) FROM (
-   SELECT *, row_number() OVER (PARTITION BY FSCSKEY, FSCS_SEQ ORDER BY PLS_YEAR DESC) AS _rn FROM pls_outlets)
+def order_rest_sql(table: str, keys: Iterable[str], order: Iterable[str] = ()) -> str:
+    """ORDER BY text matching ``latest_rows``: ``order`` columns, then the others, all descending, nulls lowest."""
+    from shelfnet.sources.schemas import SCHEMAS
+
+    skip = set(keys) | set(order)
+    cols = list(order) + [f.name for f in SCHEMAS[table].fields if f.name not in skip]
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+LATEST_OUTLETS_SQL = f"""(SELECT * EXCLUDE (_rn) FROM (
+   SELECT *, row_number() OVER (PARTITION BY FSCSKEY, FSCS_SEQ
+          ORDER BY {order_rest_sql("pls_outlets", OUTLET_KEY, ["PLS_YEAR"])}) AS _rn FROM pls_outlets)
  WHERE _rn = 1)"""
 
-LATEST_ENTITIES_SQL = """(SELECT * EXCLUDE (_rn) FROM (
-   SELECT *, row_number() OVER (PARTITION BY FSCSKEY ORDER BY PLS_YEAR DESC) AS _rn FROM pls_entities)
+LATEST_ENTITIES_SQL = f"""(SELECT * EXCLUDE (_rn) FROM (
+   SELECT *, row_number() OVER (PARTITION BY FSCSKEY
+          ORDER BY {order_rest_sql("pls_entities", ["FSCSKEY"], ["PLS_YEAR"])}) AS _rn FROM pls_entities)
  WHERE _rn = 1)"""
