@@ -53,3 +53,28 @@ def test_hand_match_wins(spark):
     out = {(r.ros_entity_number, r.ros_physical_state): (r.FSCSKEY, r.FSCS_SEQ, r.source)
            for r in merged_matches(hand, prior).collect()}
     assert out == {(1, "TX"): ("B", 2, "hand"), (2, None): ("C", 3, "prior")}
+
+
+def test_merge_survey_rules(spark):
+    # Made-up survey rows: an entity with a separate office, one with a central
+    # outlet in its zip, a single-outlet bookmobile entity and a single-outlet
+    # entity whose only outlet is a central one elsewhere.
+    from shelfnet.plans.survey import SEPARATE_ADMIN_SEQ, merged_survey_entities
+    from shelfnet.sources.schemas import PLS_ENTITIES, PLS_OUTLETS
+
+    def ent(key, zip_, admin):
+        return {"FSCSKEY": key, "ZIP": zip_, "C_ADMIN": admin, "PLS_YEAR": 2020, "STABR": "TX", "LIBNAME": key}
+
+    def out(key, seq, zip_, kind):
+        return {"FSCSKEY": key, "FSCS_SEQ": seq, "ZIP": zip_, "C_OUT_TY": kind, "PLS_YEAR": 2020, "STABR": "TX"}
+
+    entities = spark.createDataFrame(
+        [ent("A", "1", "MA"), ent("B", "2", "MO"), ent("C", "3", "SO"), ent("D", "4", "SO")], PLS_ENTITIES
+    )
+    outlets = spark.createDataFrame(
+        [out("A", 1, "1", "CE"), out("B", 5, "2", "CE"), out("B", 6, "9", "BR"), out("C", 2, "8", "BS"),
+         out("D", 3, "7", "CE")],
+        PLS_OUTLETS,
+    )
+    got = {r.FSCSKEY: r.FSCS_SEQ for r in merged_survey_entities(entities, outlets).collect()}
+    assert got == {"A": SEPARATE_ADMIN_SEQ, "B": 5, "C": 2, "D": 3}
