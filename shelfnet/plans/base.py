@@ -100,10 +100,22 @@ def current_commitments(commitments: DataFrame, columns: Iterable[str] = ()) ->
     ``last_modified`` is kept (ties broken by the column values).
     """
     cols = raw_columns(columns)
-    latest = latest_rows(commitments.select(*cols), COMMITMENT_KEY, ["last_modified"])
+    latest = latest_rows(commitments.select(*cols), COMMITMENT_KEY, version_order(cols))
     return typed_commitments(latest)
 
 
+# Columns that decide between two versions with the same last_modified, in
+# order, before the remaining columns. Status and applicant come first so
+# that a narrow and a wide projection of the extract agree on the current
+# row's status and applicant.
+TIE_BREAK = ("form_471_frn_status_name", "billed_entity_number")
+
+
+def version_order(columns: Iterable[str]) -> list[str]:
+    present = set(columns)
+    return ["last_modified", *[c for c in TIE_BREAK if c in present]]
+
+
 def current_funded(commitments: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """Current rows whose funding request status is 'Funded'."""
     cols = set(columns) | {"form_471_frn_status_name"}
@@ -134,14 +146,17 @@ def library_org() -> Column:
     return F.coalesce(F.col("organization_entity_type_name").isin(*LIBRARY_ORG_TYPES), F.lit(False))
 
 
-def with_recipient_count(df: DataFrame, name: str = "count_ros") -> DataFrame:
+def with_recipient_count(df: DataFrame, name: str = "count_ros", counted: DataFrame | None = None) -> DataFrame:
     """Attach the number of rows sharing (year, applicant, line item).
 
     The count is an aggregation joined back on the group key rather than a
     window, so a line item shared by a very large number of recipients is
     combined map-side and its join is split by adaptive skew handling.
+    ``counted`` may be a narrow projection of the same rows to count from,
+    so that the wide rows are not de-duplicated a second time.
     """
-    counts = df.groupBy(*LINE_ITEM_GROUP).agg(F.count(F.lit(1)).alias(name))
+    source = df if counted is None else counted
+    counts = source.groupBy(*LINE_ITEM_GROUP).agg(F.count(F.lit(1)).alias(name))
     return df.join(counts, list(LINE_ITEM_GROUP), "inner")
 
 
@@ -157,7 +172,8 @@ def allocated_estimate() -> Column:
 def allocated_rows(commitments: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """Current funded rows of all recipients with count_ros and estimate."""
     cols = set(RULE_COLUMNS) | set(columns)
-    rows = with_recipient_count(current_funded(commitments, cols))
+    narrow = current_funded(commitments, ["billed_entity_number"])
+    rows = with_recipient_count(current_funded(commitments, cols), counted=narrow)
     return rows.withColumn("estimate", allocated_estimate())
 
 
@@ -255,7 +271,8 @@ def current_sql(columns: Iterable[str] = (), funded: bool = True) -> str:
     the other columns in extract order, nulls lowest.
     """
     cols = raw_columns(set(columns) | ({"form_471_frn_status_name"} if funded else set()))
-    rest = [c for c in cols if c not in COMMITMENT_KEY and c != "last_modified"]
+    first = version_order(cols)
+    rest = [c for c in first[1:]] + [c for c in cols if c not in COMMITMENT_KEY and c not in first]
     order = ", ".join(["last_modified DESC"] + [f"{c} DESC NULLS LAST" for c in rest])
     select = []
     for c in cols:

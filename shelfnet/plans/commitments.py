@@ -566,10 +566,13 @@ FROM commitments WHERE form_471_frn_status_name = '{FUNDED}' GROUP BY ALL"""
 
 def c2_requested_prediscount(spark: SparkSession, folder: str) -> DataFrame:
     """Category-2 pre-discount request per library recipient and year, each line item split evenly."""
-    rows = current_funded(
-        _commitments(spark, folder), [*RULE_COLUMNS, "pre_discount_extended_eligible_line_item_costs"]
-    ).filter(F.col("chosen_category_of_service") == CATEGORY2)
-    counted = with_recipient_count(rows, "entity_count")
+    commitments = _commitments(spark, folder)
+    category2 = F.col("chosen_category_of_service") == CATEGORY2
+    rows = current_funded(commitments, [*RULE_COLUMNS, "pre_discount_extended_eligible_line_item_costs"]).filter(
+        category2
+    )
+    narrow = current_funded(commitments, ["billed_entity_number", "chosen_category_of_service"]).filter(category2)
+    counted = with_recipient_count(rows, "entity_count", counted=narrow)
     kept = counted.filter(library_org() & library_rule())
     return kept.groupBy("funding_year", "ros_entity_number").agg(
         _zero_sum(F.col("pre_discount") / F.col("entity_count")).alias("requested")
