@@ -107,3 +107,12 @@ def test_match_entities_has_no_duplicate_recipients(spark, dataset):
     df = m.match_entities(spark, folder)
     auto = df.filter("source in ('geo', 'unmatched')").groupBy("ros_entity_number").count().filter("count > 1")
     assert auto.count() == 0
+
+
+def test_blocking_quality_counts(spark, dataset):
+    folder, _ = dataset
+    rows = {r.step: r for r in m.match_blocking_quality(spark, folder).collect()}
+    geo = rows["geo"]
+    assert geo.candidates == m.geo_candidates(spark, folder).count()
+    assert geo.blocked_pairs >= geo.candidates >= geo.matched
+    assert rows["zip_name"].blocked_pairs >= rows["zip_name"].candidates
