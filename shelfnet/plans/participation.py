@@ -87,6 +87,56 @@ SELECT 'outlet', FSCSKEY || '_' || CAST(FSCS_SEQ AS VARCHAR), count(DISTINCT ros
 FROM p GROUP BY FSCSKEY, FSCS_SEQ HAVING n > 1"""
 
 
+def stale_matches(matches: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Matches whose outlet no longer stands in the survey, with the reason.
+
+    Per outlet the latest survey row gives ``last_seen_year`` and its status;
+    per state the largest survey year gives ``latest_survey_year``. Reasons,
+    first that applies: ``unknown_outlet`` (the outlet is in no survey year),
+    ``closed`` (closed in its last survey year), ``vanished`` (missing from
+    its state's latest survey year). Matches of outlets that are open in the
+    latest year are not returned. Both lookups are aggregations joined on
+    their keys, so no table is gathered in one place.
+    """
+    last = latest_outlets(outlets).select(
+        *OUTLET_KEY, F.upper(F.trim("STABR")).alias("_state"), F.col("PLS_YEAR").alias("last_seen_year"),
+        F.coalesce(F.col("STATSTRU") == 3, F.lit(False)).alias("_closed"),
+    )
+    newest = outlets.groupBy(F.upper(F.trim("STABR")).alias("_state")).agg(
+        F.max("PLS_YEAR").alias("latest_survey_year")
+    )
+    seen = last.join(newest, "_state", "left").drop("_state")
+    reason = (
+        F.when(F.col("last_seen_year").isNull(), F.lit("unknown_outlet"))
+        .when(F.col("_closed"), F.lit("closed"))
+        .when(F.col("last_seen_year") < F.col("latest_survey_year"), F.lit("vanished"))
+    )
+    return (
+        matches.join(seen, list(OUTLET_KEY), "left")
+        .withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select(*MATCH_KEY, *OUTLET_KEY, "source", "last_seen_year", "latest_survey_year", "reason")
+    )
+
+
+def stale_prior_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches in force whose outlet closed or dropped out of the latest survey, to queue for re-matching."""
+    (outlets,) = _read(spark, folder, "pls_outlets")
+    return stale_matches(_matches(spark, folder), outlets)
+
+
+STALE_PRIOR_MATCHES_SQL = f"""
+WITH o AS (SELECT FSCSKEY, FSCS_SEQ, PLS_YEAR AS last_seen_year, coalesce(STATSTRU = 3, false) AS closed,
+                  upper(trim(STABR)) AS s FROM {LATEST_OUTLETS_SQL} AS l),
+n AS (SELECT upper(trim(STABR)) AS s, max(PLS_YEAR) AS latest_survey_year FROM pls_outlets GROUP BY ALL),
+r AS (SELECT m.*, o.last_seen_year, n.latest_survey_year,
+             CASE WHEN o.last_seen_year IS NULL THEN 'unknown_outlet' WHEN o.closed THEN 'closed'
+                  WHEN o.last_seen_year < n.latest_survey_year THEN 'vanished' END AS reason
+      FROM {MERGED_MATCHES_SQL} AS m LEFT JOIN o USING (FSCSKEY, FSCS_SEQ) LEFT JOIN n ON n.s = o.s)
+SELECT ros_entity_number, ros_physical_state, FSCSKEY, FSCS_SEQ, source, last_seen_year, latest_survey_year, reason
+FROM r WHERE reason IS NOT NULL"""
+
+
 def match_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each match with the recipient's latest name and address and the outlet's latest survey row."""
     commitments, outlets = _read(spark, folder, "commitments", "pls_outlets")

@@ -17,6 +17,7 @@ CASES = [
     (m.geo_unmatched, m.GEO_UNMATCHED_SQL, ["ros_entity_number"]),
     (m.geo_best_match, m.GEO_BEST_MATCH_SQL, ["ros_entity_number"]),
     (m.zip_name_fallback, m.ZIP_NAME_FALLBACK_SQL, ["ros_entity_number", "FSCSKEY", "FSCS_SEQ"]),
+    (m.match_quality_by_state, m.MATCH_QUALITY_BY_STATE_SQL, ["ros_physical_state"]),
 ]
 
 
@@ -116,3 +117,12 @@ def test_blocking_quality_counts(spark, dataset):
     assert geo.candidates == m.geo_candidates(spark, folder).count()
     assert geo.blocked_pairs >= geo.candidates >= geo.matched
     assert rows["zip_name"].blocked_pairs >= rows["zip_name"].candidates
+
+
+def test_match_quality_adds_up(spark, dataset):
+    folder, _ = dataset
+    q = m.match_quality_by_state(spark, folder).toPandas()
+    assert (q.geo_matched + q.zip_matched + q.still_unmatched == q.unmatched).all()
+    assert int(q.geo_matched.sum()) == m.geo_best_match(spark, folder).count()
+    zipped = m.zip_name_fallback(spark, folder).select("ros_entity_number").distinct().count()
+    assert int(q.zip_matched.sum()) == zipped

@@ -19,6 +19,7 @@ CASES = [
     (p.match_priority_merge, p.MATCH_PRIORITY_MERGE_SQL, ["ros_entity_number", "ros_physical_state"]),
     (p.duplicate_match_audit, p.DUPLICATE_MATCH_AUDIT_SQL, ["kind", "id"]),
     (p.match_enrichment, p.MATCH_ENRICHMENT_SQL, ["ros_entity_number", "ros_physical_state"]),
+    (p.stale_prior_matches, p.STALE_PRIOR_MATCHES_SQL, ["ros_entity_number", "ros_physical_state"]),
     (p.match_rate_by_state, p.MATCH_RATE_BY_STATE_SQL, ["ros_physical_state", "funding_year"]),
     (p.unmatched_recipients, p.UNMATCHED_RECIPIENTS_SQL, ["ros_entity_number"]),
     (p.participation_rates_by_state, p.PARTICIPATION_RATES_BY_STATE_SQL, ["ros_physical_state", "funding_year"]),
@@ -78,3 +79,26 @@ def test_merge_survey_rules(spark):
     )
     got = {r.FSCSKEY: r.FSCS_SEQ for r in merged_survey_entities(entities, outlets).collect()}
     assert got == {"A": SEPARATE_ADMIN_SEQ, "B": 5, "C": 2, "D": 3}
+
+
+def test_stale_match_reasons(spark):
+    # Made-up survey rows: outlet A/1 open in the latest year, B/1 closed in its last year,
+    # C/1 last seen a year before its state's latest survey, D/1 in no survey at all;
+    # E/1 sits in a state whose latest survey year is older and is still current there.
+    outlets = spark.createDataFrame(
+        [
+            ("A", 1, "ks", None, 2021), ("A", 1, "KS", None, 2022),
+            ("B", 1, "KS", 1, 2021), ("B", 1, "KS", 3, 2022),
+            ("C", 1, "KS", None, 2021),
+            ("E", 1, "MO", None, 2020),
+        ],
+        "FSCSKEY string, FSCS_SEQ int, STABR string, STATSTRU int, PLS_YEAR int",
+    )
+    matches = spark.createDataFrame(
+        [(1, "KS", "A", 1, "hand"), (2, "KS", "B", 1, "prior"), (3, "KS", "C", 1, "prior"),
+         (4, "KS", "D", 1, "hand"), (5, "MO", "E", 1, "prior")],
+        "ros_entity_number long, ros_physical_state string, FSCSKEY string, FSCS_SEQ int, source string",
+    )
+    got = {r.ros_entity_number: (r.reason, r.last_seen_year, r.latest_survey_year)
+           for r in p.stale_matches(matches, outlets).collect()}
+    assert got == {2: ("closed", 2022, 2022), 3: ("vanished", 2021, 2022), 4: ("unknown_outlet", None, None)}
