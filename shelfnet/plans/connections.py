@@ -6,7 +6,7 @@ Speeds arrive as text with a unit; they are parsed and normalised to Mbps
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfnet.functions.classify import (
@@ -43,7 +43,7 @@ from shelfnet.plans.base import (
     library_rows_sql,
     merged_matches,
 )
-from shelfnet.plans.survey import ENTITY_BY_YEAR_SQL, entity_by_year
+from shelfnet.plans.survey import ENTITY_BY_YEAR_SQL, OUTLET_LOCALE_LABELS_SQL, entity_by_year, outlet_locale_labels
 from shelfnet.sources.ingest import INGEST_LINE_PURPOSES_SQL, ingest_line_purposes
 from shelfnet.sources.tables import read_table
 
@@ -545,8 +545,15 @@ COST_DIMENSIONS = {
 }
 
 
-def cost_per_mbps_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly cost per Mbps of matched library connections per year, and per purpose, function and applicant type."""
+def weighted_cost_rows(spark: SparkSession, folder: str, per_year: bool = False) -> DataFrame:
+    """Matched category-1 library connections with monthly cost per Mbps, weight and purpose.
+
+    One row per (recipient, outlet, year, application, line item) with a
+    known download speed, products for portable devices and maintenance
+    left out. ``w`` = 1 / rows of the same (recipient, function, product), so
+    a connection repeated over years weighs as one in the weighted mean;
+    with ``per_year`` the copies are counted within each funding year.
+    """
     commitments, hand, prior = (read_table(spark, folder, n) for n in ("commitments", "hand_matches", "prior_matches"))
     rows = library_rows(commitments, [*SPEED_COLUMNS, "form_471_function_name", "form_471_product_name",
                                       "monthly_recurring_unit_eligible_costs"])
@@ -562,21 +569,16 @@ def cost_per_mbps_stats(spark: SparkSession, folder: str) -> DataFrame:
         "funding_year", "application_number", "form_471_line_item_number", "form_471_purpose_name"
     )
     kept = kept.join(purposes, ["funding_year", "application_number", "form_471_line_item_number"], "left")
-    copies = kept.groupBy("ros_entity_number", "form_471_function_name", "form_471_product_name").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    weighted = null_safe_join(kept, copies, ["ros_entity_number", "form_471_function_name", "form_471_product_name"])
-    weighted = weighted.withColumn("cost", safe_divide(F.col("monthly_cost"), F.col("download_mbps"))).withColumn(
+    same = ["ros_entity_number", "form_471_function_name", "form_471_product_name", *(["funding_year"] if per_year else [])]
+    copies = kept.groupBy(*same).agg(F.count(F.lit(1)).alias("_copies"))
+    weighted = null_safe_join(kept, copies, same)
+    return weighted.withColumn("cost", safe_divide(F.col("monthly_cost"), F.col("download_mbps"))).withColumn(
         "w", 1.0 / F.col("_copies")
     )
-    long = weighted.select(
-        "funding_year", "ros_entity_number", "cost", "w",
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("dimension"), (F.col(c) if c else F.lit(None).cast("string")).alias("group"))
-            for name, c in COST_DIMENSIONS.items()
-        ])).alias("d"),
-    ).select("d.dimension", "funding_year", "d.group", "ros_entity_number", "cost", "w")
-    groups = ["dimension", "funding_year", "group"]
+
+
+def cost_summary(long: DataFrame, groups: list[str]) -> DataFrame:
+    """min, max, mean, weighted mean, exact median, sample sd, rows and distinct recipients of ``cost`` per group."""
     stats = long.groupBy(*groups).agg(
         F.min("cost").alias("min"),
         F.max("cost").alias("max"),
@@ -592,6 +594,23 @@ def cost_per_mbps_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _by_dimension(dimensions: dict[str, str | None]) -> Column:
+    """One (dimension, group) struct per dimension, to explode each row into every grouping."""
+    return F.explode(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), (F.col(c) if c else F.lit(None).cast("string")).alias("group"))
+        for name, c in dimensions.items()
+    ])).alias("d")
+
+
+def cost_per_mbps_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost per Mbps of matched library connections per year, and per purpose, function and applicant type."""
+    weighted = weighted_cost_rows(spark, folder)
+    long = weighted.select("funding_year", "ros_entity_number", "cost", "w", _by_dimension(COST_DIMENSIONS)).select(
+        "d.dimension", "funding_year", "d.group", "ros_entity_number", "cost", "w"
+    )
+    return cost_summary(long, ["dimension", "funding_year", "group"])
+
+
 COST_PER_MBPS_STATS_SQL = f"""
 WITH r AS (SELECT x.*, m.FSCSKEY, m.FSCS_SEQ FROM {_cat1_library_sql(["form_471_function_name", "form_471_product_name",
                                                                       "monthly_recurring_unit_eligible_costs"])} AS x
@@ -612,3 +631,88 @@ SELECT dimension, funding_year, "group", min(cost) AS min, max(cost) AS max, avg
        stddev_samp(cost) AS sd, count(*) AS rows, count(DISTINCT ros_entity_number) AS entities
 FROM l GROUP BY ALL"""
 
+
+# Purpose label of fiber networks owned by the applicant (their cost is
+# construction and upkeep, not a price of service), and the function label
+# the second set of affordability tables leaves out.
+APPLICANT_OWNED_FIBER = "Applicant owned fiber network, eligible fiber electronics, or maintenance & operations"
+MISCELLANEOUS_FUNCTION = "Miscellaneous"
+
+AFFORDABILITY_DIMENSIONS = {
+    "year": None,
+    "purpose": "form_471_purpose_name",
+    "locale": "_locale",
+    "org_type": "organization_entity_type_name",
+    "function": "form_471_function_name",
+}
+
+
+def affordability_summary(
+    weighted: DataFrame, locales: DataFrame, excluded_purposes: tuple[str, ...] = (APPLICANT_OWNED_FIBER,)
+) -> DataFrame:
+    """Cost statistics of ``weighted`` rows per variant, dimension, year and group.
+
+    Rows need a known purpose outside ``excluded_purposes``; ``locales``
+    gives the top-level locale class (``_locale``) per outlet. Variant
+    ``all_functions`` summarises them all, ``without_miscellaneous`` only
+    those whose function is known and not Miscellaneous. Each row is
+    exploded to its variants and dimensions, so every statistic comes from
+    one aggregation per group key.
+    """
+    purpose = F.col("form_471_purpose_name")
+    rows = weighted.filter(purpose.isNotNull() & ~purpose.isin(*excluded_purposes)).join(
+        locales, list(OUTLET_KEY), "left"
+    )
+    variants = F.explode(F.array_compact(F.array(
+        F.lit("all_functions"),
+        F.when(F.col("form_471_function_name") != MISCELLANEOUS_FUNCTION, F.lit("without_miscellaneous")),
+    ))).alias("variant")
+    long = (
+        rows.select("funding_year", "ros_entity_number", "cost", "w", *[c for c in AFFORDABILITY_DIMENSIONS.values() if c],
+                    variants)
+        .select("variant", "funding_year", "ros_entity_number", "cost", "w", _by_dimension(AFFORDABILITY_DIMENSIONS))
+        .select("variant", "d.dimension", "funding_year", "d.group", "ros_entity_number", "cost", "w")
+    )
+    return cost_summary(long, ["variant", "dimension", "funding_year", "group"])
+
+
+def affordability_cost_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per Mbps of library service connections per year and per purpose, locale, applicant type and function.
+
+    The rows of ``weighted_cost_rows`` (copies counted within the year)
+    whose current purpose is not an applicant-owned fiber network, with the
+    top-level locale class of the matched outlet; see ``affordability_summary``.
+    """
+    weighted = weighted_cost_rows(spark, folder, per_year=True)
+    locales = outlet_locale_labels(spark, folder).select(*OUTLET_KEY, F.col("top_level").alias("_locale"))
+    return affordability_summary(weighted, locales)
+
+
+AFFORDABILITY_COST_STATS_SQL = f"""
+WITH r AS (SELECT x.*, m.FSCSKEY, m.FSCS_SEQ FROM {_cat1_library_sql(["form_471_function_name", "form_471_product_name",
+                                                                      "monthly_recurring_unit_eligible_costs"])} AS x
+           JOIN {MERGED_MATCHES_SQL} AS m USING (ros_entity_number, ros_physical_state)
+           WHERE download_mbps IS NOT NULL
+             AND (form_471_product_name IS NULL
+                  OR form_471_product_name NOT IN ('Data plan for portable device', 'Maintenance and Technical Support'))),
+k AS (SELECT r.*, p.form_471_purpose_name, loc.top_level AS locale,
+             CASE WHEN download_mbps <> 0 THEN monthly_cost / download_mbps END AS cost,
+             1.0 / count(*) OVER (PARTITION BY ros_entity_number, form_471_function_name, form_471_product_name,
+                                  funding_year) AS w
+      FROM r LEFT JOIN ({INGEST_LINE_PURPOSES_SQL}) AS p USING (funding_year, application_number, form_471_line_item_number)
+      LEFT JOIN ({OUTLET_LOCALE_LABELS_SQL}) AS loc USING (FSCSKEY, FSCS_SEQ)),
+v AS (SELECT 'all_functions' AS variant, * FROM k WHERE form_471_purpose_name <> '{APPLICANT_OWNED_FIBER}'
+      UNION ALL
+      SELECT 'without_miscellaneous', * FROM k WHERE form_471_purpose_name <> '{APPLICANT_OWNED_FIBER}'
+                                                 AND form_471_function_name <> '{MISCELLANEOUS_FUNCTION}'),
+l AS (SELECT variant, 'year' AS dimension, funding_year, NULL::VARCHAR AS "group", ros_entity_number, cost, w FROM v
+      UNION ALL SELECT variant, 'purpose', funding_year, form_471_purpose_name, ros_entity_number, cost, w FROM v
+      UNION ALL SELECT variant, 'locale', funding_year, locale, ros_entity_number, cost, w FROM v
+      UNION ALL SELECT variant, 'org_type', funding_year, organization_entity_type_name, ros_entity_number, cost, w FROM v
+      UNION ALL SELECT variant, 'function', funding_year, form_471_function_name, ros_entity_number, cost, w FROM v)
+SELECT variant, dimension, funding_year, "group", min(cost) AS min, max(cost) AS max, avg(cost) AS mean,
+       sum(cost * w) / sum(CASE WHEN cost IS NOT NULL THEN w END) AS wtd_mean, median(cost) AS median,
+       stddev_samp(cost) AS sd, count(*) AS rows, count(DISTINCT ros_entity_number) AS entities
+FROM l GROUP BY ALL"""
+
+

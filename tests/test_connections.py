@@ -18,6 +18,7 @@ CASES = [
     (c.purpose_files, c.PURPOSE_FILES_SQL, ["slug"]),
     (c.trimmed_mean_cost_per_mbps, c.TRIMMED_MEAN_COST_PER_MBPS_SQL, ["funding_year", "ros_urban_rural_status"]),
     (c.cost_per_mbps_stats, c.COST_PER_MBPS_STATS_SQL, ["dimension", "funding_year", "group"]),
+    (c.affordability_cost_stats, c.AFFORDABILITY_COST_STATS_SQL, ["variant", "dimension", "funding_year", "group"]),
 ]
 
 
@@ -74,3 +75,28 @@ def test_trimmed_mean_with_ties_and_skew(spark):
         mid = (vals[(n - 1) // 2] + vals[n // 2]) / 2
         assert abs(med[g] - mid) < 1e-9
     assert "nulls" not in got
+
+
+def test_affordability_exclusions(spark):
+    # Made-up weighted connection rows: one applicant-owned fiber line item, one without a
+    # purpose, one Miscellaneous function and one plain service line item.
+    from shelfnet.plans.connections import APPLICANT_OWNED_FIBER, affordability_summary
+
+    weighted = spark.createDataFrame(
+        [
+            (1, "K1", 1, 2022, 10.0, 1.0, APPLICANT_OWNED_FIBER, "Fiber", "Library"),
+            (2, "K2", 1, 2022, 20.0, 1.0, None, "Fiber", "Library"),
+            (3, "K3", 1, 2022, 30.0, 0.5, "Internet access", "Miscellaneous", "Consortium"),
+            (4, "K4", 1, 2022, 40.0, 1.0, "Internet access", "Fiber", "Library"),
+        ],
+        "ros_entity_number long, FSCSKEY string, FSCS_SEQ int, funding_year int, cost double, w double, "
+        "form_471_purpose_name string, form_471_function_name string, organization_entity_type_name string",
+    )
+    locales = spark.createDataFrame([("K4", 1, "Rural")], "FSCSKEY string, FSCS_SEQ int, _locale string")
+    got = {(r.variant, r.dimension, r.group): (r.rows, r.min, r.max, r.median, r.wtd_mean)
+           for r in affordability_summary(weighted, locales).collect()}
+    assert got[("all_functions", "year", None)] == (2, 30.0, 40.0, 35.0, (30.0 * 0.5 + 40.0) / 1.5)
+    assert got[("without_miscellaneous", "year", None)] == (1, 40.0, 40.0, 40.0, 40.0)
+    assert got[("all_functions", "locale", "Rural")][0] == 1
+    assert got[("all_functions", "locale", None)][0] == 1
+    assert ("all_functions", "purpose", APPLICANT_OWNED_FIBER) not in got
