@@ -28,6 +28,22 @@ from shelfnet.operators.joins import null_safe_join
 DEFAULT_BUCKETS = 1024
 
 
+def _count_below(df: DataFrame, cuts: str, value: str, out: str, length: int) -> DataFrame:
+    """Add ``out``: how many of the ascending ``cuts`` (``length`` of them) are below ``value``.
+
+    A binary search in log2(length) steps, each a projection, instead of
+    comparing every cut with every value.
+    """
+    df = df.withColumn(out, F.lit(0))
+    step = 1 << max(length.bit_length() - 1, 0)
+    while step >= 1:
+        ahead = F.col(out) + step
+        below = F.coalesce(F.try_element_at(cuts, ahead) < F.col(value), F.lit(False))
+        df = df.withColumn(out, F.when(below, ahead).otherwise(F.col(out)))
+        step //= 2
+    return df
+
+
 def value_blocks(df: DataFrame, groups: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct non-null values per group with their count ``c``, ``start`` and the group size ``n``."""
     groups = list(groups)
@@ -42,9 +58,8 @@ def value_blocks(df: DataFrame, groups: Sequence[str], value: str, buckets: int
         F.percentile_approx(value, fractions, 10000).alias("_cuts"),
         F.sum("c").alias("n"),
     )
-    bucketed = null_safe_join(blocks, cuts, groups, "inner").withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda x: x < F.col(value)))
-    ).drop("_cuts")
+    bucketed = _count_below(null_safe_join(blocks, cuts, groups, "inner"), "_cuts", value, "_bucket", buckets - 1)
+    bucketed = bucketed.drop("_cuts")
     per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum("c").alias("_bc"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_bc").over(before), F.lit(0))).drop("_bc")

@@ -45,6 +45,7 @@ from shelfnet.plans.base import (
 )
 from shelfnet.plans.survey import ENTITY_BY_YEAR_SQL, OUTLET_LOCALE_LABELS_SQL, entity_by_year, outlet_locale_labels
 from shelfnet.sources.ingest import INGEST_LINE_PURPOSES_SQL, ingest_line_purposes
+from shelfnet.session import written
 from shelfnet.sources.tables import read_table
 
 SPEED_COLUMNS = ["download_speed", "form_471_download_speed_unit_name", "upload_speed",
@@ -604,13 +605,25 @@ def _by_dimension(dimensions: dict[str, str | None]) -> Column:
 
 def cost_per_mbps_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cost per Mbps of matched library connections per year, and per purpose, function and applicant type."""
-    weighted = weighted_cost_rows(spark, folder)
+    weighted = _written(spark, weighted_cost_rows(spark, folder), COST_DIMENSIONS)
     long = weighted.select("funding_year", "ros_entity_number", "cost", "w", _by_dimension(COST_DIMENSIONS)).select(
         "d.dimension", "funding_year", "d.group", "ros_entity_number", "cost", "w"
     )
     return cost_summary(long, ["dimension", "funding_year", "group"])
 
 
+def _written(spark: SparkSession, weighted: DataFrame, dimensions: dict[str, str | None],
+             extra: tuple[str, ...] = ()) -> DataFrame:
+    """The columns the cost summaries need, written once to the checkpoint folder.
+
+    The summary reads its rows several times (statistics, quantile cuts,
+    bucket offsets); writing the narrow rows once keeps the commitment
+    de-duplication behind them from running again for every branch.
+    """
+    columns = ["funding_year", "ros_entity_number", "cost", "w", *extra, *[c for c in dimensions.values() if c]]
+    return written(spark, weighted.select(*dict.fromkeys(columns)), "cost_rows")
+
+
 COST_PER_MBPS_STATS_SQL = f"""
 WITH r AS (SELECT x.*, m.FSCSKEY, m.FSCS_SEQ FROM {_cat1_library_sql(["form_471_function_name", "form_471_product_name",
                                                                       "monthly_recurring_unit_eligible_costs"])} AS x
@@ -647,22 +660,18 @@ AFFORDABILITY_DIMENSIONS = {
 }
 
 
-def affordability_summary(
-    weighted: DataFrame, locales: DataFrame, excluded_purposes: tuple[str, ...] = (APPLICANT_OWNED_FIBER,)
-) -> DataFrame:
+def affordability_summary(weighted: DataFrame, excluded_purposes: tuple[str, ...] = (APPLICANT_OWNED_FIBER,)) -> DataFrame:
     """Cost statistics of ``weighted`` rows per variant, dimension, year and group.
 
-    Rows need a known purpose outside ``excluded_purposes``; ``locales``
-    gives the top-level locale class (``_locale``) per outlet. Variant
+    Rows need a known purpose outside ``excluded_purposes``; ``_locale`` is
+    the top-level locale class of the row's outlet. Variant
     ``all_functions`` summarises them all, ``without_miscellaneous`` only
     those whose function is known and not Miscellaneous. Each row is
     exploded to its variants and dimensions, so every statistic comes from
     one aggregation per group key.
     """
     purpose = F.col("form_471_purpose_name")
-    rows = weighted.filter(purpose.isNotNull() & ~purpose.isin(*excluded_purposes)).join(
-        locales, list(OUTLET_KEY), "left"
-    )
+    rows = weighted.filter(purpose.isNotNull() & ~purpose.isin(*excluded_purposes))
     variants = F.explode(F.array_compact(F.array(
         F.lit("all_functions"),
         F.when(F.col("form_471_function_name") != MISCELLANEOUS_FUNCTION, F.lit("without_miscellaneous")),
@@ -683,9 +692,9 @@ def affordability_cost_stats(spark: SparkSession, folder: str) -> DataFrame:
     whose current purpose is not an applicant-owned fiber network, with the
     top-level locale class of the matched outlet; see ``affordability_summary``.
     """
-    weighted = weighted_cost_rows(spark, folder, per_year=True)
     locales = outlet_locale_labels(spark, folder).select(*OUTLET_KEY, F.col("top_level").alias("_locale"))
-    return affordability_summary(weighted, locales)
+    weighted = weighted_cost_rows(spark, folder, per_year=True).join(locales, list(OUTLET_KEY), "left")
+    return affordability_summary(_written(spark, weighted, AFFORDABILITY_DIMENSIONS))
 
 
 AFFORDABILITY_COST_STATS_SQL = f"""

@@ -84,19 +84,19 @@ def test_affordability_exclusions(spark):
 
     weighted = spark.createDataFrame(
         [
-            (1, "K1", 1, 2022, 10.0, 1.0, APPLICANT_OWNED_FIBER, "Fiber", "Library"),
-            (2, "K2", 1, 2022, 20.0, 1.0, None, "Fiber", "Library"),
-            (3, "K3", 1, 2022, 30.0, 0.5, "Internet access", "Miscellaneous", "Consortium"),
-            (4, "K4", 1, 2022, 40.0, 1.0, "Internet access", "Fiber", "Library"),
+            (1, 2022, 10.0, 1.0, APPLICANT_OWNED_FIBER, "Fiber", "Library", "Town"),
+            (2, 2022, 20.0, 1.0, None, "Fiber", "Library", "Town"),
+            (3, 2022, 30.0, 0.5, "Internet access", "Miscellaneous", "Consortium", None),
+            (4, 2022, 40.0, 1.0, "Internet access", "Fiber", "Library", "Rural"),
         ],
-        "ros_entity_number long, FSCSKEY string, FSCS_SEQ int, funding_year int, cost double, w double, "
-        "form_471_purpose_name string, form_471_function_name string, organization_entity_type_name string",
+        "ros_entity_number long, funding_year int, cost double, w double, form_471_purpose_name string, "
+        "form_471_function_name string, organization_entity_type_name string, _locale string",
     )
-    locales = spark.createDataFrame([("K4", 1, "Rural")], "FSCSKEY string, FSCS_SEQ int, _locale string")
     got = {(r.variant, r.dimension, r.group): (r.rows, r.min, r.max, r.median, r.wtd_mean)
-           for r in affordability_summary(weighted, locales).collect()}
+           for r in affordability_summary(weighted).collect()}
     assert got[("all_functions", "year", None)] == (2, 30.0, 40.0, 35.0, (30.0 * 0.5 + 40.0) / 1.5)
     assert got[("without_miscellaneous", "year", None)] == (1, 40.0, 40.0, 40.0, 40.0)
     assert got[("all_functions", "locale", "Rural")][0] == 1
     assert got[("all_functions", "locale", None)][0] == 1
     assert ("all_functions", "purpose", APPLICANT_OWNED_FIBER) not in got
+    assert ("all_functions", "locale", "Town") not in got
