@@ -74,13 +74,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return folder
 
 
-def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the shared checkpoint folder and read it back.
 
     Like ``checkpoint()`` it cuts the lineage (a lost executor re-reads the
     files instead of recomputing the plan), but in a single job, columnar
     and compressed, and the reader gives adaptive execution the real size.
+    With ``partition_by`` a later filter on that column reads only its folders.
     """
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
