@@ -47,7 +47,7 @@ def test_processed_name_example(spark):
     assert got == [("Oakdale", "Oakdale"), ("PenascoCentral", "PenascoCentral"), (None, None)]
 
 
-def test_jaro_reference_values():
+def test_jaro_known_values():
     assert round(1 - jaro_distance_py("martha", "marhta"), 6) == 0.944444
     assert round(1 - jaro_distance_py("dixon", "dicksonx"), 6) == 0.766667
     assert jaro_distance_py("", "") == 0.0
