@@ -246,6 +246,48 @@ def _matched_rows_sql(columns=(), estimates: bool = False) -> str:
            f"USING (ros_entity_number, ros_physical_state))"
 
 
+def matched_commitment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Category-1 and category-2 library commitments of matched recipients, nationally per year and by urban/rural status.
+
+    Only recipients with a survey-outlet match count, so the totals describe
+    the libraries the survey knows. A category total is null when the group
+    has no estimate of that category; ``total`` adds the two with nulls as
+    0. Both breakdowns come from one grouping-sets aggregation (combined
+    map-side), ``breakdown`` says which one a row belongs to.
+    """
+    rows = matched_library_rows(spark, folder, ["ros_urban_rural_status"], estimates=True)
+    category = F.col("chosen_category_of_service")
+    parts = rows.select(
+        "funding_year", F.trim("ros_urban_rural_status").alias("ros_urban_rural_status"),
+        F.when(category == CATEGORY1, F.col("estimate")).alias("_c1"),
+        F.when(category == CATEGORY2, F.col("estimate")).alias("_c2"),
+    )
+    sets = [["funding_year"], ["funding_year", "ros_urban_rural_status"]]
+    agg = parts.groupingSets(sets, "funding_year", "ros_urban_rural_status").agg(
+        F.grouping_id().alias("_gid"), F.sum("_c1").alias("category1_commitment"),
+        F.sum("_c2").alias("category2_commitment"),
+    )
+    total = F.coalesce(F.col("category1_commitment"), F.lit(0.0)) + F.coalesce(F.col("category2_commitment"), F.lit(0.0))
+    return agg.select(
+        F.when(F.col("_gid") == 0, F.lit("urban_rural")).otherwise(F.lit("national")).alias("breakdown"),
+        "funding_year", "ros_urban_rural_status", "category1_commitment", "category2_commitment", total.alias("total"),
+    )
+
+
+MATCHED_COMMITMENT_TOTALS_SQL = f"""
+WITH r AS (SELECT funding_year, trim(ros_urban_rural_status) AS u,
+                  CASE WHEN chosen_category_of_service = '{CATEGORY1}' THEN estimate END AS c1,
+                  CASE WHEN chosen_category_of_service = '{CATEGORY2}' THEN estimate END AS c2
+           FROM {_matched_rows_sql(["ros_urban_rural_status"], estimates=True)} AS x)
+SELECT 'national' AS breakdown, funding_year, NULL::VARCHAR AS ros_urban_rural_status,
+       sum(c1) AS category1_commitment, sum(c2) AS category2_commitment,
+       coalesce(sum(c1), 0) + coalesce(sum(c2), 0) AS total
+FROM r GROUP BY funding_year
+UNION ALL
+SELECT 'urban_rural', funding_year, u, sum(c1), sum(c2), coalesce(sum(c1), 0) + coalesce(sum(c2), 0)
+FROM r GROUP BY funding_year, u"""
+
+
 def participation_rates_by_state(spark: SparkSession, folder: str,
                                  survey_year: int = PARTICIPATION_SURVEY_YEAR) -> DataFrame:
     """Per state and year, library recipients with commitments per category over the state's survey outlets."""

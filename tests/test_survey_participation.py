@@ -20,6 +20,8 @@ CASES = [
     (p.duplicate_match_audit, p.DUPLICATE_MATCH_AUDIT_SQL, ["kind", "id"]),
     (p.match_enrichment, p.MATCH_ENRICHMENT_SQL, ["ros_entity_number", "ros_physical_state"]),
     (p.stale_prior_matches, p.STALE_PRIOR_MATCHES_SQL, ["ros_entity_number", "ros_physical_state"]),
+    (p.matched_commitment_totals, p.MATCHED_COMMITMENT_TOTALS_SQL,
+     ["breakdown", "funding_year", "ros_urban_rural_status"]),
     (p.match_rate_by_state, p.MATCH_RATE_BY_STATE_SQL, ["ros_physical_state", "funding_year"]),
     (p.unmatched_recipients, p.UNMATCHED_RECIPIENTS_SQL, ["ros_entity_number"]),
     (p.participation_rates_by_state, p.PARTICIPATION_RATES_BY_STATE_SQL, ["ros_physical_state", "funding_year"]),
