@@ -4,7 +4,9 @@
 * ``coalesce_join``: a natural join on the keys where each common non-key
   column is filled from the right side when the left is null;
 * ``flag_join``: a boolean column telling whether the key occurs on the
-  right (a semi join that keeps every left row).
+  right (a semi join that keeps every left row);
+* ``spread_join``: an inner equi-join that splits keys with many rows on
+  both sides over a grid of tasks.
 
 Which physical join runs is left to Spark and adaptive execution: a side is
 broadcast only when its measured size is under the threshold, otherwise
@@ -55,3 +57,46 @@ def flag_join(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str)
     """Add ``flag``: true when the left row's key occurs in ``right``, else false."""
     marks = right.select(*keys).distinct().withColumn(flag, F.lit(True))
     return left.join(marks, list(keys), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_spread: Sequence[str],
+    right_spread: Sequence[str],
+    cap: int,
+) -> DataFrame:
+    """Inner equi-join on ``keys`` in which no task meets more than about ``cap`` rows of each side of a key.
+
+    A key with ``nl`` left and ``nr`` right rows gets a grid of
+    ceil(nl / cap) x ceil(nr / cap) cells. Each left row goes to one grid
+    row (by a hash of ``left_spread``) and is copied to every column; each
+    right row goes to one grid column (hash of ``right_spread``) and is
+    copied to every row. Every pair of the key meets in exactly one cell, so
+    the result equals the plain join, while a key holding a large share of
+    both sides is spread over many tasks. Keys within the cap take one cell
+    and are not copied. The grid sizes are an aggregation per key joined
+    back; adaptive execution decides how that small table is joined.
+    """
+    keys = list(keys)
+    left_n = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
+    right_n = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
+    grid = left_n.join(right_n, keys).select(
+        *keys,
+        F.ceil(F.col("_nl") / cap).cast("int").alias("_rows"),
+        F.ceil(F.col("_nr") / cap).cast("int").alias("_cols"),
+    )
+    lhs = (
+        left.join(grid, keys)
+        .withColumn("_gr", F.pmod(F.xxhash64(*left_spread), F.col("_rows")).cast("int"))
+        .withColumn("_gc", F.explode(F.sequence(F.lit(0), F.col("_cols") - 1)))
+        .drop("_rows", "_cols")
+    )
+    rhs = (
+        right.join(grid, keys)
+        .withColumn("_gc", F.pmod(F.xxhash64(*right_spread), F.col("_cols")).cast("int"))
+        .withColumn("_gr", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1)))
+        .drop("_rows", "_cols")
+    )
+    return lhs.join(rhs, [*keys, "_gr", "_gc"]).drop("_gr", "_gc")

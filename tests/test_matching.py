@@ -126,3 +126,28 @@ def test_match_quality_adds_up(spark, dataset):
     assert int(q.geo_matched.sum()) == m.geo_best_match(spark, folder).count()
     zipped = m.zip_name_fallback(spark, folder).select("ros_entity_number").distinct().count()
     assert int(q.zip_matched.sum()) == zipped
+
+
+def test_spread_join_equals_plain_join(spark):
+    # Made-up rows: key "hot" holds most rows on both sides; repeated rows and null keys included.
+    from shelfnet.operators.joins import spread_join
+
+    rng = random.Random(7)
+    left_rows = [("hot", f"r{i}") for i in range(40)] + [("hot", "r1"), ("a", "x"), ("b", "y"), (None, "z")]
+    right_rows = [("hot", f"o{i}") for i in range(25)] + [("a", "p"), ("a", "p"), ("c", "q"), (None, "w")]
+    rng.shuffle(left_rows)
+    left = spark.createDataFrame(left_rows, "k string, l string")
+    right = spark.createDataFrame(right_rows, "k string, r string")
+    plain = sorted(tuple(r) for r in left.join(right, "k").select("k", "l", "r").collect())
+    for cap in (1, 3, 1000):
+        spread = spread_join(left, right, ["k"], ["l"], ["r"], cap).select("k", "l", "r").collect()
+        assert sorted(tuple(r) for r in spread) == plain
+
+
+def test_zip_step_same_with_small_cells(spark, dataset):
+    folder, _ = dataset
+    recipients, places = m._recipients_and_outlets(spark, folder)
+    default = m.zip_name_pairs(recipients, places).toPandas()
+    gridded = m.zip_name_pairs(recipients, places, names_per_task=2).toPandas()
+    key = ["ros_entity_number", "FSCSKEY", "FSCS_SEQ"]
+    assert_same(gridded, default, key)
