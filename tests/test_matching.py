@@ -94,6 +94,9 @@ def test_distance_join_equals_brute_force(spark):
         assert got == _brute(left, right, miles)
         assert previous <= got
         previous = got
+    # Dense cubes split into cells of two points per side give the same pairs.
+    split = {(r.lid, r.rid) for r in within_distance(ldf, rdf, 1.0, block=["state"], points_per_task=2).collect()}
+    assert split == _brute(left, right, 1.0)
 
 
 def test_incremental_matching_runs(spark, small):
