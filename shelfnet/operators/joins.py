@@ -69,34 +69,39 @@ def spread_join(
 ) -> DataFrame:
     """Inner equi-join on ``keys`` in which no task meets more than about ``cap`` rows of each side of a key.
 
-    A key with ``nl`` left and ``nr`` right rows gets a grid of
-    ceil(nl / cap) x ceil(nr / cap) cells. Each left row goes to one grid
-    row (by a hash of ``left_spread``) and is copied to every column; each
-    right row goes to one grid column (hash of ``right_spread``) and is
-    copied to every row. Every pair of the key meets in exactly one cell, so
-    the result equals the plain join, while a key holding a large share of
-    both sides is spread over many tasks. Keys within the cap take one cell
-    and are not copied. The grid sizes are an aggregation per key joined
-    back; adaptive execution decides how that small table is joined.
+    A key with ``nl`` left and ``nr`` right rows, more than ``cap`` on a
+    side, gets a grid of ceil(nl / cap) x ceil(nr / cap) cells. Each left row
+    goes to one grid row (by a hash of ``left_spread``) and is copied to
+    every column; each right row goes to one grid column (hash of
+    ``right_spread``) and is copied to every row. Every pair of the key
+    meets in exactly one cell, so the result equals the plain join, while a
+    key holding a large share of both sides is spread over many tasks.
+
+    Both sides' keys are counted in one aggregation (combined map-side); only
+    the keys over the cap are joined back, a table that is usually empty or
+    tiny, so adaptive execution broadcasts it and the other keys pass as one
+    cell without copies.
     """
     keys = list(keys)
-    left_n = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
-    right_n = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
-    grid = left_n.join(right_n, keys).select(
+    sides = left.select(*keys, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*keys, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    sizes = sides.groupBy(*keys).agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"))
+    hot = sizes.filter(((F.col("_nl") > cap) | (F.col("_nr") > cap)) & (F.col("_nl") > 0) & (F.col("_nr") > 0)).select(
         *keys,
         F.ceil(F.col("_nl") / cap).cast("int").alias("_rows"),
         F.ceil(F.col("_nr") / cap).cast("int").alias("_cols"),
     )
-    lhs = (
-        left.join(grid, keys)
-        .withColumn("_gr", F.pmod(F.xxhash64(*left_spread), F.col("_rows")).cast("int"))
-        .withColumn("_gc", F.explode(F.sequence(F.lit(0), F.col("_cols") - 1)))
-        .drop("_rows", "_cols")
-    )
-    rhs = (
-        right.join(grid, keys)
-        .withColumn("_gc", F.pmod(F.xxhash64(*right_spread), F.col("_cols")).cast("int"))
-        .withColumn("_gr", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1)))
-        .drop("_rows", "_cols")
-    )
+
+    def cells(side: DataFrame, spread: Sequence[str], own: str, other: str, own_n: str, other_n: str) -> DataFrame:
+        grid = side.join(hot, keys, "left")
+        n_own, n_other = F.coalesce(F.col(own_n), F.lit(1)), F.coalesce(F.col(other_n), F.lit(1))
+        return (
+            grid.withColumn(own, F.pmod(F.xxhash64(*spread), n_own).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_rows", "_cols")
+        )
+
+    lhs = cells(left, left_spread, "_gr", "_gc", "_rows", "_cols")
+    rhs = cells(right, right_spread, "_gc", "_gr", "_cols", "_rows")
     return lhs.join(rhs, [*keys, "_gr", "_gc"]).drop("_gr", "_gc")
