@@ -166,6 +166,36 @@ UNION ALL
 SELECT 'Total', {', '.join(f"sum(commitment_{y})" for y in FUNDING_YEARS)} FROM wide"""
 
 
+def service_function_year_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Library commitments per category, service type and function, one column per funding year.
+
+    Shows how each kind of service moves over the years within its category
+    (and which service types occur under which category at all). A cell sums
+    the recipient estimates of its year with nulls as 0; a combination with
+    no row in a year stays null. Service type and function are trimmed.
+    """
+    est = library_estimates(_commitments(spark, folder), ["form_471_service_type_name", "form_471_function_name"])
+    ids = ["chosen_category_of_service", "form_471_service_type_name", "form_471_function_name"]
+    cells = est.groupBy(
+        "chosen_category_of_service",
+        F.trim("form_471_service_type_name").alias("form_471_service_type_name"),
+        F.trim("form_471_function_name").alias("form_471_function_name"),
+        "funding_year",
+    ).agg(_zero_sum("estimate").alias("commitment"))
+    return pivot_years(cells, ids, "funding_year", FUNDING_YEARS, ["commitment"])
+
+
+SERVICE_FUNCTION_YEAR_PIVOT_SQL = f"""
+WITH cells AS (
+  SELECT chosen_category_of_service, trim(form_471_service_type_name) AS form_471_service_type_name,
+         trim(form_471_function_name) AS form_471_function_name, funding_year,
+         coalesce(sum(estimate), 0) AS commitment
+  FROM {library_estimates_sql(["form_471_service_type_name", "form_471_function_name"])} AS e GROUP BY ALL)
+SELECT chosen_category_of_service, form_471_service_type_name, form_471_function_name,
+       {', '.join(f"sum(CASE WHEN funding_year = {y} THEN commitment END) AS commitment_{y}" for y in FUNDING_YEARS)}
+FROM cells GROUP BY chosen_category_of_service, form_471_service_type_name, form_471_function_name"""
+
+
 # ---------------------------------------------------------------- per unit
 
 

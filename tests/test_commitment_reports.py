@@ -14,6 +14,8 @@ CASES = [
      ["ros_physical_state", "funding_year", "chosen_category_of_service"]),
     (c.commitment_tables, c.COMMITMENT_TABLES_SQL, ["category"]),
     (c.state_year_commitment_pivot, c.STATE_YEAR_COMMITMENT_PIVOT_SQL, ["state"]),
+    (c.service_function_year_pivot, c.SERVICE_FUNCTION_YEAR_PIVOT_SQL,
+     ["chosen_category_of_service", "form_471_service_type_name", "form_471_function_name"]),
     (c.commitment_per_capita, c.COMMITMENT_PER_CAPITA_SQL, ["ros_physical_state", "funding_year"]),
     (c.commitment_per_entity, c.COMMITMENT_PER_ENTITY_SQL, ["level", "group", "funding_year"]),
     (c.commitment_rollups, c.COMMITMENT_ROLLUPS_SQL, ["dimension", "funding_year"] + c.ROLLUP_COLUMNS),
