@@ -557,7 +557,7 @@ def weighted_cost_rows(spark: SparkSession, folder: str, per_year: bool = False)
     """
     commitments, hand, prior = (read_table(spark, folder, n) for n in ("commitments", "hand_matches", "prior_matches"))
     rows = library_rows(commitments, [*SPEED_COLUMNS, "form_471_function_name", "form_471_product_name",
-                                      "monthly_recurring_unit_eligible_costs"])
+                                      "monthly_recurring_unit_eligible_costs", "ros_urban_rural_status"])
     rows = _mbps(rows.filter(F.col("chosen_category_of_service") == CATEGORY1))
     matched = rows.join(merged_matches(hand, prior).drop("source"), list(MATCH_KEY), "inner")
     key = ["ros_entity_number", *OUTLET_KEY, "funding_year", "application_number", "form_471_line_item_number"]
@@ -655,6 +655,7 @@ AFFORDABILITY_DIMENSIONS = {
     "year": None,
     "purpose": "form_471_purpose_name",
     "locale": "_locale",
+    "urban_rural": "ros_urban_rural_status",
     "org_type": "organization_entity_type_name",
     "function": "form_471_function_name",
 }
@@ -686,7 +687,8 @@ def affordability_summary(weighted: DataFrame, excluded_purposes: tuple[str, ...
 
 
 def affordability_cost_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Cost per Mbps of library service connections per year and per purpose, locale, applicant type and function.
+    """Cost per Mbps of library service connections per year and per purpose, locale, urban/rural status,
+    applicant type and function.
 
     The rows of ``weighted_cost_rows`` (copies counted within the year)
     whose current purpose is not an applicant-owned fiber network, with the
@@ -699,7 +701,8 @@ def affordability_cost_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 AFFORDABILITY_COST_STATS_SQL = f"""
 WITH r AS (SELECT x.*, m.FSCSKEY, m.FSCS_SEQ FROM {_cat1_library_sql(["form_471_function_name", "form_471_product_name",
-                                                                      "monthly_recurring_unit_eligible_costs"])} AS x
+                                                                      "monthly_recurring_unit_eligible_costs",
+                                                                      "ros_urban_rural_status"])} AS x
            JOIN {MERGED_MATCHES_SQL} AS m USING (ros_entity_number, ros_physical_state)
            WHERE download_mbps IS NOT NULL
              AND (form_471_product_name IS NULL
@@ -717,6 +720,7 @@ v AS (SELECT 'all_functions' AS variant, * FROM k WHERE form_471_purpose_name <>
 l AS (SELECT variant, 'year' AS dimension, funding_year, NULL::VARCHAR AS "group", ros_entity_number, cost, w FROM v
       UNION ALL SELECT variant, 'purpose', funding_year, form_471_purpose_name, ros_entity_number, cost, w FROM v
       UNION ALL SELECT variant, 'locale', funding_year, locale, ros_entity_number, cost, w FROM v
+      UNION ALL SELECT variant, 'urban_rural', funding_year, ros_urban_rural_status, ros_entity_number, cost, w FROM v
       UNION ALL SELECT variant, 'org_type', funding_year, organization_entity_type_name, ros_entity_number, cost, w FROM v
       UNION ALL SELECT variant, 'function', funding_year, form_471_function_name, ros_entity_number, cost, w FROM v)
 SELECT variant, dimension, funding_year, "group", min(cost) AS min, max(cost) AS max, avg(cost) AS mean,

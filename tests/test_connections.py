@@ -84,13 +84,14 @@ def test_affordability_exclusions(spark):
 
     weighted = spark.createDataFrame(
         [
-            (1, 2022, 10.0, 1.0, APPLICANT_OWNED_FIBER, "Fiber", "Library", "Town"),
-            (2, 2022, 20.0, 1.0, None, "Fiber", "Library", "Town"),
-            (3, 2022, 30.0, 0.5, "Internet access", "Miscellaneous", "Consortium", None),
-            (4, 2022, 40.0, 1.0, "Internet access", "Fiber", "Library", "Rural"),
+            (1, 2022, 10.0, 1.0, APPLICANT_OWNED_FIBER, "Fiber", "Library", "Town", "Urban"),
+            (2, 2022, 20.0, 1.0, None, "Fiber", "Library", "Town", "Urban"),
+            (3, 2022, 30.0, 0.5, "Internet access", "Miscellaneous", "Consortium", None, "Rural"),
+            (4, 2022, 40.0, 1.0, "Internet access", "Fiber", "Library", "Rural", "Rural"),
         ],
         "ros_entity_number long, funding_year int, cost double, w double, form_471_purpose_name string, "
-        "form_471_function_name string, organization_entity_type_name string, _locale string",
+        "form_471_function_name string, organization_entity_type_name string, _locale string, "
+        "ros_urban_rural_status string",
     )
     got = {(r.variant, r.dimension, r.group): (r.rows, r.min, r.max, r.median, r.wtd_mean)
            for r in affordability_summary(weighted).collect()}
@@ -100,3 +101,5 @@ def test_affordability_exclusions(spark):
     assert got[("all_functions", "locale", None)][0] == 1
     assert ("all_functions", "purpose", APPLICANT_OWNED_FIBER) not in got
     assert ("all_functions", "locale", "Town") not in got
+    assert got[("all_functions", "urban_rural", "Rural")][:2] == (2, 30.0)
+    assert ("all_functions", "urban_rural", "Urban") not in got
