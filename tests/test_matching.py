@@ -154,3 +154,19 @@ def test_zip_step_same_with_small_cells(spark, dataset):
     gridded = m.zip_name_pairs(recipients, places, names_per_task=2).toPandas()
     key = ["ros_entity_number", "FSCSKEY", "FSCS_SEQ"]
     assert_same(gridded, default, key)
+
+
+def test_incremental_rounds_skip_taken_recipients_and_outlets(spark, dataset):
+    folder, _ = dataset
+    table = m.match_incremental(spark, folder).toPandas()
+    # Hand and earlier matches form round 0; each later round may only use what is still free.
+    table["round"] = table["match_year"].fillna(0).astype(int)
+    seen_recipients, seen_outlets = set(), set()
+    for _, part in sorted(table.groupby("round"), key=lambda kv: kv[0]):
+        recipients = set(part["ros_entity_number"])
+        outlets = set(zip(part["FSCSKEY"], part["FSCS_SEQ"]))
+        if part["round"].iloc[0] > 0:
+            assert not recipients & seen_recipients
+            assert not outlets & seen_outlets
+        seen_recipients |= recipients
+        seen_outlets |= outlets
