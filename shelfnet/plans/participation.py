@@ -256,6 +256,11 @@ def matched_commitment_totals(spark: SparkSession, folder: str) -> DataFrame:
     map-side), ``breakdown`` says which one a row belongs to.
     """
     rows = matched_library_rows(spark, folder, ["ros_urban_rural_status"], estimates=True)
+    return category_totals(rows)
+
+
+def category_totals(rows: DataFrame) -> DataFrame:
+    """Per year, and per year and urban/rural status: null-preserving category sums and their null-as-zero total."""
     category = F.col("chosen_category_of_service")
     parts = rows.select(
         "funding_year", F.trim("ros_urban_rural_status").alias("ros_urban_rural_status"),

@@ -104,3 +104,22 @@ def test_stale_match_reasons(spark):
     got = {r.ros_entity_number: (r.reason, r.last_seen_year, r.latest_survey_year)
            for r in p.stale_matches(matches, outlets).collect()}
     assert got == {2: ("closed", 2022, 2022), 3: ("vanished", 2021, 2022), 4: ("unknown_outlet", None, None)}
+
+
+def test_category_totals_null_rules(spark):
+    # Made-up estimate rows: 2020 has only category-2 rows, one estimate missing;
+    # 2021 has a category-1 row whose estimate is missing and nothing else.
+    rows = spark.createDataFrame(
+        [(2020, "Category2", " Rural", 5.0), (2020, "Category2", "Rural", None),
+         (2020, "Category2", "Urban", 2.0), (2021, "Category1", "Urban", None)],
+        "funding_year int, chosen_category_of_service string, ros_urban_rural_status string, estimate double",
+    )
+    got = {(r.breakdown, r.funding_year, r.ros_urban_rural_status):
+           (r.category1_commitment, r.category2_commitment, r.total) for r in p.category_totals(rows).collect()}
+    assert got == {
+        ("national", 2020, None): (None, 7.0, 7.0),
+        ("urban_rural", 2020, "Rural"): (None, 5.0, 5.0),
+        ("urban_rural", 2020, "Urban"): (None, 2.0, 2.0),
+        ("national", 2021, None): (None, None, 0.0),
+        ("urban_rural", 2021, "Urban"): (None, None, 0.0),
+    }
