@@ -239,22 +239,25 @@ SELECT *, round_even(over_100 / total * 100, 1) AS pct_over_100 FROM g"""
 CONNECTION_COLUMNS = ["form_471_function_name", "form_471_product_name", "monthly_recurring_unit_eligible_costs"]
 
 
-def library_connections(spark: SparkSession, folder: str, year: int) -> DataFrame:
-    """Current funded category-1 rows of a year for matched central and branch outlets, with purpose and speeds.
+def library_connections(spark: SparkSession, folder: str, year: int | None) -> DataFrame:
+    """Current funded category-1 rows of a year (every year for None) for matched central and branch outlets.
 
-    Keeps internet-access and data-connection purposes, drops miscellaneous
-    functions, portable data plans, rows without a download unit and
-    non-instructional facilities.
+    With purpose and speeds. Keeps internet-access and data-connection
+    purposes, drops miscellaneous functions, portable data plans, rows
+    without a download unit and non-instructional facilities.
     """
     commitments, outlets, hand, prior = (read_table(spark, folder, n) for n in
                                          ("commitments", "pls_outlets", "hand_matches", "prior_matches"))
     rows = current_funded(
         commitments, ["chosen_category_of_service", "ros_entity_type", "ros_physical_state", *SPEED_COLUMNS,
                       *CONNECTION_COLUMNS],
-    ).filter((F.col("chosen_category_of_service") == CATEGORY1) & (F.col("funding_year") == year))
-    purposes = ingest_line_purposes(spark, folder).filter(F.col("funding_year") == year).select(
+    ).filter(F.col("chosen_category_of_service") == CATEGORY1)
+    purposes = ingest_line_purposes(spark, folder).select(
         "funding_year", "application_number", "form_471_line_item_number", "form_471_purpose_name"
     )
+    if year is not None:
+        rows = rows.filter(F.col("funding_year") == year)
+        purposes = purposes.filter(F.col("funding_year") == year)
     kinds = latest_outlets(outlets).filter(F.col("C_OUT_TY").isin("CE", "BR")).select(*OUTLET_KEY)
     joined = (
         rows.join(merged_matches(hand, prior).drop("source"), list(MATCH_KEY), "inner")
@@ -272,8 +275,8 @@ def library_connections(spark: SparkSession, folder: str, year: int) -> DataFram
     return _mbps(kept)
 
 
-def best_per_outlet(rows: DataFrame) -> DataFrame:
-    """One connection per outlet: fastest download, then upload, then connection rank, then monthly cost.
+def best_per_outlet(rows: DataFrame, keys: tuple[str, ...] = OUTLET_KEY) -> DataFrame:
+    """One connection per outlet (per ``keys``): fastest download, then upload, then connection rank, then monthly cost.
 
     Remaining ties go to the smallest line item number, then the smallest
     recipient; unknown values rank last. One minimum over a struct (numbers
@@ -287,10 +290,10 @@ def best_per_outlet(rows: DataFrame) -> DataFrame:
         F.col("_rank"),
         F.col("monthly_cost").isNull(), -F.col("monthly_cost"),
         F.col("form_471_line_item_number"), F.col("ros_entity_number"),
-        F.struct(*[F.col(c) for c in rows.columns if c not in OUTLET_KEY]).alias("row"),
+        F.struct(*[F.col(c) for c in rows.columns if c not in keys]).alias("row"),
     )
-    best = ranked.groupBy(*OUTLET_KEY).agg(F.min(order).alias("_b"))
-    return best.select(*OUTLET_KEY, "_b.row.*")
+    best = ranked.groupBy(*keys).agg(F.min(order).alias("_b"))
+    return best.select(*keys, "_b.row.*")
 
 
 def classified_connections(spark: SparkSession, folder: str, year: int, purpose_prefix: str | None = None,
@@ -310,6 +313,46 @@ def classified_connections(spark: SparkSession, folder: str, year: int, purpose_
     )
 
 
+# Speed tiers from slowest to fastest, to tell an upgrade from a downgrade.
+TIER_ORDER = ("unserved", "underserved", "served_not_gigabit", "gigabit")
+
+
+def tier_changes(best: DataFrame) -> DataFrame:
+    """Per state and year, outlets whose tier rose, fell or stayed since the previous funding year.
+
+    ``best`` holds one connection per (outlet, funding_year) with ``tier``
+    and ``ros_physical_state``. An outlet counts in year Y only when it has a
+    known tier in both Y and Y - 1; the state is that of year Y. The window
+    runs over one outlet's years only, so it stays small at any scale.
+    """
+    level = F.array_position(F.array(*[F.lit(t) for t in TIER_ORDER]), F.col("tier"))
+    years = Window.partitionBy(*OUTLET_KEY).orderBy("funding_year")
+    steps = (
+        best.filter(F.col("tier").isNotNull())
+        .withColumn("_level", level)
+        .withColumn("_prev_level", F.lag("_level").over(years))
+        .withColumn("_prev_year", F.lag("funding_year").over(years))
+        .filter(F.col("_prev_year") == F.col("funding_year") - 1)
+    )
+    return steps.groupBy("ros_physical_state", "funding_year").agg(
+        F.count_if(F.col("_level") > F.col("_prev_level")).alias("upgraded"),
+        F.count_if(F.col("_level") < F.col("_prev_level")).alias("downgraded"),
+        F.count_if(F.col("_level") == F.col("_prev_level")).alias("unchanged"),
+    )
+
+
+def speed_tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched library outlets whose best connection moved up or down a speed tier from one funding year to the next.
+
+    The best connection per outlet and year follows the same rules as
+    ``best_connection``, for every year in one aggregation; a gigabit
+    download with an unknown upload has no tier and is not compared.
+    """
+    best = best_per_outlet(library_connections(spark, folder, None), (*OUTLET_KEY, "funding_year"))
+    tiered = best.withColumn("tier", speed_tier("download_mbps", "upload_mbps"))
+    return tier_changes(tiered)
+
+
 BEST_CONNECTION_COLUMNS = ["FSCSKEY", "FSCS_SEQ", "ros_entity_number", "form_471_line_item_number", "download_mbps",
                            "upload_mbps", "form_471_function_name", "form_471_product_name", "benchmark",
                            "upgrade_class"]

@@ -103,3 +103,30 @@ def test_affordability_exclusions(spark):
     assert ("all_functions", "locale", "Town") not in got
     assert got[("all_functions", "urban_rural", "Rural")][:2] == (2, 30.0)
     assert ("all_functions", "urban_rural", "Urban") not in got
+
+
+def test_tier_changes(spark):
+    # Made-up best connections: A rises, B falls, C skips a year, D stays, E has an unknown tier.
+    from shelfnet.plans.connections import tier_changes
+
+    best = spark.createDataFrame(
+        [
+            ("A", 1, 2020, "KS", "underserved"), ("A", 1, 2021, "KS", "gigabit"),
+            ("B", 1, 2020, "KS", "gigabit"), ("B", 1, 2021, "KS", "served_not_gigabit"),
+            ("C", 1, 2019, "KS", "unserved"), ("C", 1, 2021, "KS", "unserved"),
+            ("D", 2, 2020, "MO", "underserved"), ("D", 2, 2021, "MO", "underserved"),
+            ("E", 1, 2020, "MO", "unserved"), ("E", 1, 2021, "MO", None),
+        ],
+        "FSCSKEY string, FSCS_SEQ int, funding_year int, ros_physical_state string, tier string",
+    )
+    got = {(r.ros_physical_state, r.funding_year): (r.upgraded, r.downgraded, r.unchanged)
+           for r in tier_changes(best).collect()}
+    assert got == {("KS", 2021): (1, 1, 0), ("MO", 2021): (0, 0, 1)}
+
+
+def test_speed_tier_transitions_counts_outlets_once(spark, dataset):
+    folder, _ = dataset
+    out = c.speed_tier_transitions(spark, folder).toPandas()
+    assert list(out.columns) == ["ros_physical_state", "funding_year", "upgraded", "downgraded", "unchanged"]
+    assert (out[["upgraded", "downgraded", "unchanged"]] >= 0).all().all()
+    assert len(out) == len(out.drop_duplicates(["ros_physical_state", "funding_year"]))
