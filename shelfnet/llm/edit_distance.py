@@ -1,0 +1,68 @@
+"""Edit distance as a Spark expression, for texts that differ in a few characters."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+
+
+def banded_distance(longer: Column, shorter: Column, most: int) -> Column:
+    """Edit distance of two character arrays if it is at most ``most``, else a larger number.
+
+    ``longer`` may not be the shorter one, and their lengths may differ by at
+    most ``most``. One step handles a character of ``shorter`` against the
+    band of ``2 * most + 2`` characters of ``longer`` around the diagonal: the
+    bits of ``up`` and ``down`` say where the distances rise or fall along
+    the band. The distance is followed down the diagonal at the band's edge
+    until the end of ``longer``, then along its last row.
+    """
+    width = 2 * most + 2
+    mask, top = (1 << width) - 1, 1 << (width - 1)
+
+    def bits(value: int) -> Column:
+        return F.lit(value).cast("long")
+
+    def flip(value: Column) -> Column:
+        return value.bitwiseXOR(bits(mask))
+
+    def let(value: Column, then) -> Column:
+        return F.transform(F.array(value), then)[0]
+
+    def step(s: Column, i: Column) -> Column:
+        letter = F.get(shorter, i)
+        same = sum(
+            (F.when(F.get(longer, i + (most - width + 1 + p)) == letter, bits(1 << p)).otherwise(bits(0)) for p in range(width)), bits(0)
+        )
+
+        def zeros(x: Column) -> Column:
+            carried = (x.bitwiseAND(s["up"]) + s["up"]).bitwiseAND(bits(mask)).bitwiseXOR(s["up"])
+            return carried.bitwiseOR(x).bitwiseOR(s["down"])
+
+        def after(d: Column) -> Column:
+            rises, falls = s["down"].bitwiseOR(flip(d.bitwiseOR(s["up"]))), d.bitwiseAND(s["up"])
+            in_diagonal = i < F.size(longer) - most
+            change = F.when(in_diagonal, F.when(d.bitwiseAND(bits(top)) == 0, 1).otherwise(0)).otherwise(
+                F.when(rises.bitwiseAND(s["row"]) != 0, 1).when(falls.bitwiseAND(s["row"]) != 0, -1).otherwise(0)
+            )
+            moved = F.shiftrightunsigned(d, 1)
+            return F.struct(
+                falls.bitwiseOR(flip(moved.bitwiseOR(rises))).alias("up"),
+                moved.bitwiseAND(rises).alias("down"),
+                (s["distance"] + change).alias("distance"),
+                F.when(in_diagonal, s["row"]).otherwise(F.shiftrightunsigned(s["row"], 1)).alias("row"),
+            )
+
+        return let(let(same, zeros), after)
+
+    start = F.struct(
+        bits(((1 << (most + 1)) - 1) << (width - 1 - most)).alias("up"), bits(0).alias("down"),
+        F.lit(most).alias("distance"), bits(top >> 1).alias("row"),
+    )
+    steps = F.when(F.size(shorter) > 0, F.sequence(F.lit(0), F.size(shorter) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(F.size(longer) <= most, F.levenshtein(F.concat_ws("", longer), F.concat_ws("", shorter))).otherwise(
+        F.aggregate(steps, start, step, lambda s: s["distance"])
+    )
