@@ -4,7 +4,8 @@ If two lines differ by at most k edits and one is cut into k + 1 segments,
 then at least one segment occurs in the other line unchanged, shifted by no
 more than the edits allow. So each line is indexed by its segments, and looks
 up the substrings of itself that could be a segment of a line of its length
-or slightly shorter. Lines that meet this way are compared by edit distance.
+or slightly shorter. Lines that meet this way are compared by edit distance,
+within a band around the diagonal.
 
 Copies collapse before anything is compared: all later steps see each
 different line once, however often it occurs.
@@ -16,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfnet.llm.components import connected_components
-from shelfnet.llm.edit_distance import banded_distance, characters
 from shelfnet.session import written
 from shelfnet.sources.tables import table_path
 
 
+#: Frequent letters; their counts tell most lines apart that only share a segment.
+COUNTED = "eatnir"
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, line_no, line): the lines of every text without blanks around them; blank lines are left out."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -52,24 +56,38 @@ def _keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*[key(0, number, 0) for number in range(edits + 1)]), F.array(*looked_up)
 
 
+def _letter_counts(line: Column) -> Column:
+    """How often each of ``COUNTED`` occurs, as fields of ten bits."""
+    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in COUNTED]
+    return sum((F.shiftleft((n % 1024).cast("long"), 10 * i) for i, n in enumerate(counts)), F.lit(0).cast("long"))
+
+
+def _may_be_close(one: Column, two: Column, edits: int) -> Column:
+    """Whether letter counts allow so few edits: each edit changes two counts by one at most."""
+    apart = []
+    for i in range(len(COUNTED)):
+        less = F.pmod(F.shiftright(one, 10 * i) - F.shiftright(two, 10 * i), F.lit(1024))
+        apart.append(F.least(less, 1024 - less))
+    return sum(apart, F.lit(0)) <= 2 * edits
+
+
 def close_lines(spark: SparkSession, lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """Pairs (a, b) of ids of different lines of at least ``least_chars`` characters within ``edits`` edits."""
     segments, looked_up = _keys(F.col("line"), edits)
     long_lines = lines.filter(F.length("line") >= least_chars).select(F.xxhash64("line").alias("id"), "line")
-    keyed = long_lines.select("id", segments.alias("segments"), looked_up.alias("looked_up"))
-    keyed = keyed.groupBy("id").agg(F.first("segments").alias("segments"), F.first("looked_up").alias("looked_up"))
-    index = keyed.select(F.col("id").alias("a"), F.explode("segments").alias("key"))
-    probes = keyed.select(F.col("id").alias("b"), F.explode("looked_up").alias("key"))
-    pairs = index.join(probes, "key").filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    keyed = long_lines.select("id", _letter_counts(F.col("line")).alias("letters"), segments.alias("segments"), looked_up.alias("looked_up"))
+    keyed = keyed.groupBy("id", "letters").agg(F.first("segments").alias("segments"), F.first("looked_up").alias("looked_up"))
+    index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode("segments").alias("key"))
+    probes = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.explode("looked_up").alias("key_b"))
+    met = (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & _may_be_close(F.col("letters_a"), F.col("letters_b"), edits)
+    pairs = index.join(probes, met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = written(spark, pairs, "line-pairs")
     met = written(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-met")
     texts = written(spark, long_lines.join(met, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("two")), "b"
     )
-    swap = F.length("one") < F.length("two")
-    longer, shorter = F.when(swap, F.col("two")).otherwise(F.col("one")), F.when(swap, F.col("one")).otherwise(F.col("two"))
-    return both.filter(banded_distance(characters(longer), characters(shorter), edits) <= edits).select("a", "b")
+    return both.filter(F.levenshtein("one", "two", edits) >= 0).select("a", "b")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2, least_chars: int = 40) -> DataFrame:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
 
 import numpy as np
 
-#: A full stop or comma after an ASCII letter is a piece of its own, so it can be cut off before encoding.
-_PUNCTUATION = re.compile(rb"(?<=[a-z])(?=[.,])")
+#: Letters whose lower case and normal form are plain: ASCII and the Latin letters up to U+024F but for the dotted I.
+_LETTERS = re.compile("[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
 
 
 def vocabulary_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
+#: ASCII marks that may follow a word; an apostrophe may belong to it.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met.
@@ -41,43 +43,49 @@ class WordEncoder:
         self._ids: dict[bytes, bytes] = {}
         self._zero = self._whole.encode("0", add_special_tokens=False).ids[0]
 
-    def _as_letters(self, word: bytes) -> str | None:
-        """A word of common letters only, as the vocabulary spells its bytes; None for any other word."""
-        if word.isalpha():
-            return word.decode()
-        text = word.decode("utf-8", "replace")
-        if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
-            return text.lower().encode().decode("latin-1").translate(self._visible)
-        return None
-
-    def _learn(self, words: Iterable[bytes]) -> None:
-        """Encode new words together, with zeros between them; a digit is always a piece of its own."""
-        plain, spelled = [], []
-        for word in words:
-            if word not in self._ids:
-                letters = self._as_letters(word)
-                if letters is None:
-                    ids = self._whole.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-                    self._ids[word] = np.array(ids, dtype="<u4").tobytes()
-                else:
-                    plain.append(word)
-                    spelled.append(letters)
-        if plain:
-            ids = np.array(self._letters.encode_batch_fast([" 0 ".join(spelled)], add_special_tokens=False)[0].ids, "<u4")
+    def _learn(self, new: set[bytes]) -> None:
+        """Encode unknown words. Those of letters only go together, with zeros in between: a digit is always a piece of its own."""
+        plain, accented, marked = set(), set(), []
+        for word in new:
+            stem = word.rstrip(_MARKS)
+            if stem.isalpha():
+                plain.add(stem)
+            elif stem and _LETTERS.fullmatch(stem.decode("utf-8", "replace")):
+                accented.add(stem)
+            else:
+                self._ids[word] = self._encode(word)
+                continue
+            if len(stem) < len(word):  # marks after a letter are a piece of their own, too
+                marked.append((word, stem, word[len(stem) :]))
+        plain, accented = list(plain.difference(self._ids)), list(accented.difference(self._ids))
+        self._store(plain, b" 0 ".join(plain).decode())
+        self._store(accented, b" 0 ".join(accented).decode().lower().encode().decode("latin-1").translate(self._visible))
+        for word, stem, marks in marked:
+            if marks not in self._ids:
+                self._ids[marks] = self._encode(marks)
+            self._ids[word] = self._ids[stem] + self._ids[marks]
+
+    def _encode(self, word: bytes) -> bytes:
+        ids = self._whole.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def _store(self, words: list[bytes], spelled: str) -> None:
+        if words:
+            ids = np.array(self._letters.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
             stops = (4 * np.flatnonzero(ids == self._zero)).tolist()
-            ids = ids.tobytes()
-            for word, start, stop in zip(plain, [0, *(x + 4 for x in stops)], [*stops, len(ids)]):
-                self._ids[word] = ids[start:stop]
+            data, start = ids.tobytes(), 0
+            for word, stop in zip(words, [*stops, len(data)]):
+                self._ids[word] = data[start:stop]
+                start = stop + 4
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        words = _PUNCTUATION.sub(b" ", text.lower()).replace(b"\n", b" ").split(b" ")
-        try:
-            return b"".join(map(self._ids.__getitem__, words))
-        except KeyError:
+        words = text.lower().replace(b"\n", b" ").split(b" ")
+        new = set(words).difference(self._ids)
+        if new:
             if len(self._ids) > self._remember:
-                self._ids = {}
-            self._learn(set(words))
-            return b"".join(map(self._ids.__getitem__, words))
+                self._ids, new = {}, set(words)
+            self._learn(new)
+        return b"".join(map(self._ids.__getitem__, words))
