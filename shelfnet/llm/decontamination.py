@@ -122,7 +122,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, width: int = 10, b
     if blocks > 1:
         more = reduce(DataFrame.unionByName, scans[1:]).filter(F.size("starts") > 0).distinct()
         joined = [F.flatten(F.collect_list(c)).alias(f"more_{c}") for c in ("starts", "ends", "items")]
-        hits = hits.join(more.groupBy("doc_id", "text_key").agg(*joined), ["doc_id", "text_key"], "left").select(
+        more = more.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(*joined)
+        hits = hits.join(more, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")), "left").select(
             "doc_id", "n_words", *[F.concat(c, F.coalesce(f"more_{c}", F.array())).alias(c) for c in ("starts", "ends", "items")]
         )
     covered = F.aggregate(
