@@ -74,12 +74,12 @@ def write_library_commitments(spark: SparkSession, folder: str, out: str) -> Non
     """
     from shelfnet.plans.base import allocated_rows
 
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     allocated = allocated_rows(_commitments(spark, folder), ["funding_request_number"])
     kept = allocated.filter(library_org())
     (kept.filter(library_rule()).select(*ESTIMATE_COLUMNS)
-     .write.mode("overwrite").partitionBy("funding_year").parquet(f"{out}/library_commitments"))
-    kept.write.mode("overwrite").partitionBy("funding_year").parquet(f"{out}/reconciliation_rows")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("funding_year")
+     .parquet(f"{out}/library_commitments"))
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("funding_year").parquet(f"{out}/reconciliation_rows")
 
 
 LIBRARY_COMMITMENTS_SQL = f"SELECT {', '.join(ESTIMATE_COLUMNS)} FROM {library_estimates_sql()} AS e"
@@ -182,7 +182,8 @@ def service_function_year_pivot(spark: SparkSession, folder: str) -> DataFrame:
         F.trim("form_471_function_name").alias("form_471_function_name"),
         "funding_year",
     ).agg(_zero_sum("estimate").alias("commitment"))
-    return pivot_years(cells, ids, "funding_year", FUNDING_YEARS, ["commitment"])
+    years = sorted(r[0] for r in read_table(spark, folder, "commitments").select("funding_year").distinct().collect())
+    return pivot_years(cells, ids, "funding_year", years, ["commitment"])
 
 
 SERVICE_FUNCTION_YEAR_PIVOT_SQL = f"""

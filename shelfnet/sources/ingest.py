@@ -48,10 +48,6 @@ def _blank_to_null(c: str) -> Column:
     return F.when(t != "", t)
 
 
-def _dynamic_overwrite(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 # ---------------------------------------------------------------- commitments
 
 
@@ -82,15 +78,14 @@ def commitment_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"),
                      (~is_missing(c) & ~F.coalesce(is_number(c), F.lit(False))).cast("int").alias("bad"))
-            for c in COMMITMENT_NUMBER_COLUMNS
+            for c in (*COMMITMENT_NUMBER_COLUMNS, "ros_latitude", "ros_longitude")
         ])).alias("v")
     ).groupBy("v.column_name").agg(F.sum("v.bad").alias("unparsable"))
 
 
 def write_commitments(spark: SparkSession, folder: str, out: str) -> None:
     """Write the typed table partitioned by funding_year and the quarantine counts beside it."""
-    _dynamic_overwrite(spark)
-    ingest_commitments(spark, folder).write.mode("overwrite").partitionBy("funding_year").parquet(f"{out}/commitments")
+    ingest_commitments(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("funding_year").parquet(f"{out}/commitments")
     commitment_quarantine_counts(spark, folder).write.mode("overwrite").parquet(f"{out}/commitments_quarantine")
 
 
@@ -133,9 +128,8 @@ def assert_one_row_per_frn(df: DataFrame) -> DataFrame:
 
 
 def write_disbursements(spark: SparkSession, folder: str, out: str) -> None:
-    _dynamic_overwrite(spark)
     table = assert_one_row_per_frn(ingest_disbursements(spark, folder))
-    table.write.mode("overwrite").partitionBy("funding_year").parquet(out)
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("funding_year").parquet(out)
 
 
 INGEST_DISBURSEMENTS_SQL = f"SELECT * FROM {CURRENT_DISBURSEMENTS_SQL} AS d"
@@ -153,20 +147,19 @@ def ingest_line_purposes(spark: SparkSession, folder: str) -> DataFrame:
         *PURPOSE_KEY,
         _blank_to_null("form_471_purpose_name").alias("form_471_purpose_name"),
         _blank_to_null("connection_used_by").alias("connection_used_by"),
-    ).withColumn("_no_purpose", F.col("form_471_purpose_name").isNull())
-    first = latest_rows(typed, PURPOSE_KEY, ["_no_purpose", "form_471_purpose_name"], smallest=True)
+    ).withColumn("_no_purpose", F.col("form_471_purpose_name").isNull()).withColumn("_no_use", F.col("connection_used_by").isNull())
+    first = latest_rows(typed, PURPOSE_KEY, ["_no_purpose", "form_471_purpose_name", "_no_use"], smallest=True)
     return first.select(*PURPOSE_KEY, "form_471_purpose_name", "connection_used_by")
 
 
 def write_line_purposes(spark: SparkSession, folder: str, out: str) -> None:
-    _dynamic_overwrite(spark)
-    ingest_line_purposes(spark, folder).write.mode("overwrite").partitionBy("funding_year").parquet(out)
+    ingest_line_purposes(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("funding_year").parquet(out)
 
 
 INGEST_LINE_PURPOSES_SQL = f"""
 SELECT {', '.join(PURPOSE_KEY)}, form_471_purpose_name, connection_used_by FROM (
   SELECT *, row_number() OVER (PARTITION BY {', '.join(PURPOSE_KEY)}
-            ORDER BY form_471_purpose_name NULLS LAST, connection_used_by NULLS FIRST) AS _rn
+            ORDER BY form_471_purpose_name NULLS LAST, connection_used_by NULLS LAST) AS _rn
   FROM (SELECT {', '.join(PURPOSE_KEY)},
                nullif(trim(form_471_purpose_name), '') AS form_471_purpose_name,
                nullif(trim(connection_used_by), '') AS connection_used_by
@@ -208,8 +201,7 @@ def ingest_survey_outlets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_survey_outlets(spark: SparkSession, folder: str, out: str) -> None:
-    _dynamic_overwrite(spark)
-    ingest_survey_outlets(spark, folder).write.mode("overwrite").partitionBy("PLS_YEAR").parquet(out)
+    ingest_survey_outlets(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("PLS_YEAR").parquet(out)
 
 
 INGEST_SURVEY_OUTLETS_SQL = """
@@ -237,8 +229,7 @@ def ingest_survey_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_survey_entities(spark: SparkSession, folder: str, out: str) -> None:
-    _dynamic_overwrite(spark)
-    ingest_survey_entities(spark, folder).write.mode("overwrite").partitionBy("PLS_YEAR").parquet(out)
+    ingest_survey_entities(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("PLS_YEAR").parquet(out)
 
 
 INGEST_SURVEY_ENTITIES_SQL = """

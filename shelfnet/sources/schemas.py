@@ -149,6 +149,12 @@ STATE_POPULATION = _struct(
     ("value", L),
 )
 
+RECIPIENT_DISTRICTS = _struct(
+    ("ros_entity_number", L),
+    ("funding_year", I),
+    ("ros_congressional_district", S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "commitments": COMMITMENTS,
     "disbursements": DISBURSEMENTS,
@@ -159,4 +165,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "hand_matches": MATCHES,
     "c2_budgets": C2_BUDGETS,
     "state_population": STATE_POPULATION,
+    "recipient_districts": RECIPIENT_DISTRICTS,
 }

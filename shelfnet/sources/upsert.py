@@ -43,11 +43,15 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 
 
 def committed_version(spark: SparkSession, table: str) -> int | None:
-    """Newest committed version number, or None for an empty table."""
-    try:
-        markers = spark.read.schema("version long").json(f"{table}/_commits")
-    except Exception:  # no marker folder yet
+    """Newest committed version number, or None for an empty table.
+
+    Only a missing marker folder means an empty table; any other error is raised,
+    so that a merge never replaces a table that it couldn't read.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/_commits")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return None
+    markers = spark.read.schema("version long").json(f"{table}/_commits")
     row = markers.agg(F.max("version").alias("v")).first()
     return None if row is None or row.v is None else int(row.v)
 
