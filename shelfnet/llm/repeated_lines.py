@@ -22,7 +22,7 @@ from shelfnet.sources.tables import table_path
 
 
 #: Frequent letters; their counts tell most lines apart that only share a segment.
-COUNTED = "eatnir"
+COUNTED = "eatnirosdh"
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -57,17 +57,17 @@ def _keys(line: Column, edits: int) -> tuple[Column, Column]:
 
 
 def _letter_counts(line: Column) -> Column:
-    """How often each of ``COUNTED`` occurs, as fields of ten bits."""
+    """How often each of ``COUNTED`` occurs, as fields of six bits."""
     counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in COUNTED]
-    return sum((F.shiftleft((n % 1024).cast("long"), 10 * i) for i, n in enumerate(counts)), F.lit(0).cast("long"))
+    return sum((F.shiftleft((n % 64).cast("long"), 6 * i) for i, n in enumerate(counts)), F.lit(0).cast("long"))
 
 
 def _may_be_close(one: Column, two: Column, edits: int) -> Column:
     """Whether letter counts allow so few edits: each edit changes two counts by one at most."""
     apart = []
     for i in range(len(COUNTED)):
-        less = F.pmod(F.shiftright(one, 10 * i) - F.shiftright(two, 10 * i), F.lit(1024))
-        apart.append(F.least(less, 1024 - less))
+        less = F.pmod(F.shiftright(one, 6 * i) - F.shiftright(two, 6 * i), F.lit(64))
+        apart.append(F.least(less, 64 - less))
     return sum(apart, F.lit(0)) <= 2 * edits
 
 
@@ -75,10 +75,13 @@ def close_lines(spark: SparkSession, lines: DataFrame, edits: int, least_chars:
     """Pairs (a, b) of ids of different lines of at least ``least_chars`` characters within ``edits`` edits."""
     segments, looked_up = _keys(F.col("line"), edits)
     long_lines = lines.filter(F.length("line") >= least_chars).select(F.xxhash64("line").alias("id"), "line")
-    keyed = long_lines.select("id", _letter_counts(F.col("line")).alias("letters"), segments.alias("segments"), looked_up.alias("looked_up"))
-    keyed = keyed.groupBy("id", "letters").agg(F.first("segments").alias("segments"), F.first("looked_up").alias("looked_up"))
-    index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode("segments").alias("key"))
-    probes = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.explode("looked_up").alias("key_b"))
+    # Both kinds of keys travel in one column, so that Spark reads the lines and shuffles them once for both sides of the join.
+    keys = F.concat(segments, looked_up).alias("keys")
+    keyed = long_lines.select("id", _letter_counts(F.col("line")).alias("letters"), keys)
+    keyed = keyed.groupBy("id", "letters").agg(F.first("keys").alias("keys"))
+    own, other = F.slice("keys", 1, edits + 1), F.slice("keys", F.lit(edits + 2), F.size("keys"))
+    index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode(own).alias("key"))
+    probes = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.explode(other).alias("key_b"))
     met = (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & _may_be_close(F.col("letters_a"), F.col("letters_b"), edits)
     pairs = index.join(probes, met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = written(spark, pairs, "line-pairs")
