@@ -81,8 +81,12 @@ def close_lines(spark: SparkSession, lines: DataFrame, edits: int, least_chars:
     keyed = keyed.groupBy("id", "letters").agg(F.first("keys").alias("keys"))
     own, other = F.slice("keys", 1, edits + 1), F.slice("keys", F.lit(edits + 2), F.size("keys"))
     index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode(own).alias("key"))
-    probes = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.explode(other).alias("key_b"))
-    met = (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & _may_be_close(F.col("letters_a"), F.col("letters_b"), edits)
+    probes = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.posexplode(other).alias("place", "key_b"))
+    # Lines of one length look each other up, so one direction is enough; those keys come first.
+    same_length = sum(min(n, edits - n) * 2 + 1 for n in range(edits + 1))
+    probes = probes.withColumn("shorter", F.col("place") >= same_length).drop("place")
+    met = (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & (F.col("shorter") | (F.col("a") < F.col("b")))
+    met = met & _may_be_close(F.col("letters_a"), F.col("letters_b"), edits)
     pairs = index.join(probes, met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = written(spark, pairs, "line-pairs")
     met = written(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-met")

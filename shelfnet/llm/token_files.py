@@ -125,7 +125,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
 
     before = F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     placed = shards.select("shard", "path", F.coalesce(before, F.lit(0)).cast("long").alias("before"))
-    return placed.repartition(F.col("shard")).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(1, shards.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_stream(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, end_id: int = 2) -> DataFrame:
