@@ -22,8 +22,6 @@ from shelfnet.sources.tables import table_path
 
 #: Weights of the sources, in turn by name.
 SOURCE_WEIGHTS = [3, 1, 2]
-#: A text in which no language makes up this part is no running text of any language.
-LEAST_LANGUAGE_PART = 0.5
 
 
 def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -33,9 +31,8 @@ def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataF
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents without text, without letters, or in no single language."""
-    found = predicted_languages(docs)
-    return _without(spark, docs, found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_PART)))
+    """Leave out documents without text or without letters; texts in several languages stay."""
+    return _without(spark, docs, predicted_languages(docs).filter(F.col("lang_pred") == UNKNOWN))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
