@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfnet.llm.tokens import WordEncoder, vocabulary_path
+from shelfnet.session import written
 from shelfnet.sources.tables import table_path
 
 #: Lengths are summed within ranges of this many, then over the ranges.
@@ -45,6 +46,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     Null lengths are ignored; an empty table gives no rows.
     """
     counts = lengths.dropna(subset=["n_tokens"]).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    # Read twice below: written once, so that the texts are encoded once.
+    counts = written(lengths.sparkSession, counts, "length-counts")
     counts = counts.withColumn("_tokens", F.col("n_tokens") * F.col("n_docs")).withColumn("_range", F.floor(F.col("n_tokens") / RANGE))
     after = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     ranges = counts.groupBy("_range").agg(F.sum("n_docs").alias("_d"), F.sum("_tokens").alias("_t"))
