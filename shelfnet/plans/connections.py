@@ -6,6 +6,8 @@ Speeds arrive as text with a unit; they are parsed and normalised to Mbps
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -239,18 +241,19 @@ SELECT *, round_even(over_100 / total * 100, 1) AS pct_over_100 FROM g"""
 CONNECTION_COLUMNS = ["form_471_function_name", "form_471_product_name", "monthly_recurring_unit_eligible_costs"]
 
 
-def library_connections(spark: SparkSession, folder: str, year: int | None) -> DataFrame:
+def library_connections(spark: SparkSession, folder: str, year: int | None, extra: Sequence[str] = ()) -> DataFrame:
     """Current funded category-1 rows of a year (every year for None) for matched central and branch outlets.
 
     With purpose and speeds. Keeps internet-access and data-connection
     purposes, drops miscellaneous functions, portable data plans, rows
-    without a download unit and non-instructional facilities.
+    without a download unit and non-instructional facilities. ``extra``
+    names further columns of the extract to carry.
     """
     commitments, outlets, hand, prior = (read_table(spark, folder, n) for n in
                                          ("commitments", "pls_outlets", "hand_matches", "prior_matches"))
     rows = current_funded(
         commitments, ["chosen_category_of_service", "ros_entity_type", "ros_physical_state", *SPEED_COLUMNS,
-                      *CONNECTION_COLUMNS],
+                      *CONNECTION_COLUMNS, *extra],
     ).filter(F.col("chosen_category_of_service") == CATEGORY1)
     purposes = ingest_line_purposes(spark, folder).select(
         "funding_year", "application_number", "form_471_line_item_number", "form_471_purpose_name"
@@ -491,12 +494,36 @@ WIDE_EXPORT_TITLES = [
     ("FSCSKEY", "FSCSKEY"),
     ("FSCS_SEQ", "FSCS_SEQ"),
     ("Library Name", "LIBNAME"),
+    ("Outlet Address", "ADDRESS"),
+    ("Outlet City", "CITY"),
     ("State", "STABR"),
+    ("Outlet Zip", "ZIP"),
+    ("Outlet Type", "C_OUT_TY"),
     ("Recipient Number", "ros_entity_number"),
+    ("Recipient Name", "ros_entity_name"),
+    ("Recipient Type", "ros_entity_type"),
+    ("Recipient Address", "ros_physical_address"),
+    ("Recipient City", "ros_physical_city"),
+    ("Recipient State", "ros_physical_state"),
+    ("Recipient Zip", "ros_physical_zipcode"),
+    ("Recipient Latitude", "latitude"),
+    ("Recipient Longitude", "longitude"),
+    ("Urban or Rural", "ros_urban_rural_status"),
+    ("Applicant Number", "billed_entity_number"),
+    ("Applicant Name", "organization_name"),
+    ("Applicant Type", "organization_entity_type_name"),
+    ("Applicant State", "org_state"),
+    ("Funding Year", "funding_year"),
+    ("Application", "application_number"),
+    ("Funding Request", "funding_request_number"),
     ("Line Item", "form_471_line_item_number"),
+    ("Provider Name", "spin_name"),
+    ("Provider Number", "spin_number"),
+    ("Service Type", "form_471_service_type_name"),
     ("Purpose", "form_471_purpose_name"),
     ("Function", "form_471_function_name"),
     ("Product", "form_471_product_name"),
+    ("Fiber Type", "form_471_frn_fiber_type_name"),
     ("Download Mbps", "download_mbps"),
     ("Upload Mbps", "upload_mbps"),
     ("Speed Tier", "tier"),
@@ -507,18 +534,28 @@ WIDE_EXPORT_TITLES = [
     ("Locale", "locale_label"),
     ("Upgrade Class", "upgrade_class"),
     ("Monthly Cost", "monthly_cost"),
+    ("Discount", "dis_pct"),
+    ("Cost After Discount", "post_discount"),
     ("SOURCE OF DATA", "source_of_data"),
 ]
+#: Columns of the extract that only the wide export carries.
+WIDE_EXPORT_EXTRA = [
+    "ros_entity_name", "ros_physical_address", "ros_physical_city", "ros_physical_zipcode", "ros_latitude", "ros_longitude",
+    "ros_urban_rural_status", "billed_entity_number", "organization_name", "organization_entity_type_name", "org_state",
+    "funding_request_number", "spin_name", "spin_number", "form_471_service_type_name", "form_471_frn_fiber_type_name",
+    "dis_pct", "post_discount_extended_eligible_line_item_costs",
+]
 SOURCE_OF_DATA = "Funding commitments and public library survey"
 
 
 def wide_export(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """Every kept library connection of the year in one wide table under the published column titles."""
-    rows = library_connections(spark, folder, year)
+    rows = library_connections(spark, folder, year, WIDE_EXPORT_EXTRA)
     outlets, entities = read_table(spark, folder, "pls_outlets"), read_table(spark, folder, "pls_entities")
-    survey = latest_outlets(outlets).select(*OUTLET_KEY, "PLS_YEAR", "LIBNAME", "STABR", "LOCALE").join(
+    place = ["LIBNAME", "ADDRESS", "CITY", "STABR", "ZIP", "C_OUT_TY"]
+    survey = latest_outlets(outlets).select(*OUTLET_KEY, "PLS_YEAR", *place, "LOCALE").join(
         entity_by_year(entities).select("FSCSKEY", "PLS_YEAR", "LOCALE_ADD"), ["FSCSKEY", "PLS_YEAR"], "left"
-    ).select(*OUTLET_KEY, "LIBNAME", "STABR", locale_label(locale_code("LOCALE_ADD", "LOCALE")).alias("locale_label"))
+    ).select(*OUTLET_KEY, *place, locale_label(locale_code("LOCALE_ADD", "LOCALE")).alias("locale_label"))
     population = entity_by_year(entities).filter(F.col("PLS_YEAR") == year - 2).select("FSCSKEY", "POPU_LSA")
     wide = (
         rows.join(survey, list(OUTLET_KEY), "left").join(population, "FSCSKEY", "left")

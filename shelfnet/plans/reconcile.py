@@ -15,7 +15,21 @@ from pyspark.sql import functions as F
 
 from shelfnet.functions.parse import parse_number, upper_trim
 from shelfnet.operators.rows import latest_rows
-from shelfnet.plans.base import CATEGORY1, FUNDED, _sql_parse, current_funded, current_sql, library_org
+from shelfnet.plans.base import (
+    CATEGORY1,
+    CATEGORY2,
+    FUNDED,
+    LIBRARY_RULE_SQL,
+    LINE_ITEM_GROUP,
+    RULE_COLUMNS,
+    _sql_parse,
+    allocated_rows,
+    current_funded,
+    current_sql,
+    library_org,
+    library_rule,
+)
+from shelfnet.session import written
 from shelfnet.sources.tables import read_table
 
 CURRENT_VERSION = "Current"
@@ -176,3 +190,73 @@ SELECT org_state AS state, funding_year, count(*) AS frns, sum(funding_commitmen
        CASE WHEN sum(funding_commitment_request) <> 0
             THEN sum(total_authorized_disbursement) / sum(funding_commitment_request) END AS rate
 FROM {RECONCILIATION_SQL} AS r GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------- payments by recipient
+
+
+def newest_payments(disbursements: DataFrame) -> DataFrame:
+    """The payment of every funding request, from its newest current, funded row."""
+    amounts = ["funding_commitment_request", "total_authorized_disbursement"]
+    kept = disbursements.filter(
+        (F.trim("form_version") == CURRENT_VERSION) & (F.col("form_471_frn_status_name") == FUNDED)
+    ).select("funding_request_number", "last_modified", *[parse_number(c).alias(c) for c in amounts])
+    newest = latest_rows(kept, ["funding_request_number"], ["last_modified", *amounts])
+    return newest.select("funding_request_number", F.col("total_authorized_disbursement").alias("payment"))
+
+
+def divided_payments(estimates: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per library recipient and year: its commitment, and its part of the money paid out.
+
+    ``estimates`` holds the estimated commitment of every recipient of a
+    funding request, with ``library`` marking those to report. A payment is
+    divided among all recipients by their estimates.
+    """
+    requests = estimates.groupBy("funding_request_number").agg(F.sum("estimate").alias("_total")).join(
+        payments, "funding_request_number", "left"
+    )
+    part = F.when(F.col("_total") != 0, F.col("payment") * F.col("estimate") / F.col("_total"))
+    key = ["ros_entity_number", "funding_year"]
+    per_request = estimates.filter("library").join(requests, "funding_request_number").groupBy(
+        *key, "funding_request_number"
+    ).agg(F.sum("estimate").alias("_estimate"), F.sum(part).alias("_part"), F.first("payment").alias("payment"))
+    out = per_request.groupBy(*key).agg(
+        F.coalesce(F.sum("_estimate"), F.lit(0.0)).alias("committed"),
+        F.sum("_part").alias("received"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.coalesce("payment", F.lit(0.0)) == 0).alias("unpaid_requests"),
+    )
+    return out.withColumn("received_share", F.when(F.col("committed") != 0, F.col("received") / F.col("committed")))
+
+
+def recipient_disbursements(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the money paid out reached each library, written as a table per recipient and year."""
+    commitments, disbursements = _tables(spark, folder)
+    rows = allocated_rows(commitments, ["funding_request_number"]).select(
+        "ros_entity_number", "funding_year", "funding_request_number", "estimate",
+        (library_org() & library_rule()).alias("library"),
+    )
+    estimates = written(spark, rows, "request-estimates")
+    return written(spark, divided_payments(estimates, newest_payments(disbursements)), "recipient-payments")
+
+
+RECIPIENT_DISBURSEMENTS_SQL = f"""
+WITH a AS (SELECT *, CASE WHEN chosen_category_of_service = '{CATEGORY1}' THEN post_discount / count_ros
+                          WHEN chosen_category_of_service = '{CATEGORY2}' THEN original_allocation * dis_pct END AS estimate
+           FROM (SELECT *, count(*) OVER (PARTITION BY {', '.join(LINE_ITEM_GROUP)}) AS count_ros
+                 FROM {current_sql((*RULE_COLUMNS, "funding_request_number"))} AS c)),
+p AS (SELECT * FROM (
+        SELECT funding_request_number, {_sql_parse("total_authorized_disbursement")} AS payment,
+               row_number() OVER (PARTITION BY funding_request_number ORDER BY last_modified DESC,
+                 {_sql_parse("funding_commitment_request")} DESC NULLS LAST,
+                 {_sql_parse("total_authorized_disbursement")} DESC NULLS LAST) AS _rn
+        FROM disbursements WHERE trim(form_version) = '{CURRENT_VERSION}' AND form_471_frn_status_name = '{FUNDED}')
+      WHERE _rn = 1),
+s AS (SELECT a.*, payment, sum(estimate) OVER (PARTITION BY funding_request_number) AS total
+      FROM a LEFT JOIN p USING (funding_request_number)),
+r AS (SELECT ros_entity_number, funding_year, coalesce(sum(estimate), 0) AS committed,
+             sum(CASE WHEN total <> 0 THEN payment * estimate / total END) AS received,
+             count(DISTINCT funding_request_number) AS requests,
+             count(DISTINCT CASE WHEN coalesce(payment, 0) = 0 THEN funding_request_number END) AS unpaid_requests
+      FROM s WHERE {LIBRARY_RULE_SQL} GROUP BY ALL)
+SELECT *, CASE WHEN committed <> 0 THEN received / committed END AS received_share FROM r"""

@@ -1,13 +1,6 @@
-"""Merge a newly landed commitment extract into the existing commitments table.
-
-The table lives under ``{table}/v=<n>`` version folders; ``{table}/_commits``
-holds one small marker row per finished version. A merge reads the newest
-committed version, keeps per key the row with the latest ``last_modified``
-among the old rows and the delta, writes the next version, and only then
-adds its marker. A run stopped part-way leaves an uncommitted folder that
-readers ignore and the next run overwrites, so repeating or resuming a
-merge never applies a delta twice; merging the same delta again changes
-nothing, because keeping the newest row per key is idempotent.
+"""Merge newly landed commitment extracts into the commitments table, keeping the newest row per key.
+
+Only the funding years that an extract touches are rewritten (see ``merged_table``).
 """
 
 from __future__ import annotations
@@ -16,14 +9,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfnet.functions.parse import parse_number
-from shelfnet.operators.rows import latest_rows
 from shelfnet.plans.base import COMMITMENT_KEY
+from shelfnet.sources.merged_table import merge_newest, read_merged
+from shelfnet.sources.schemas import COMMITMENTS
 from shelfnet.sources.tables import read_table
 from shelfnet.streaming.latest_versions import scratch_location
 
 TABLE_COLUMNS = [*COMMITMENT_KEY, "post_discount", "form_471_frn_status_name", "last_modified"]
+TABLE_SCHEMA = T.StructType([
+    T.StructField(c, T.DoubleType() if c == "post_discount" else COMMITMENTS[c].dataType) for c in TABLE_COLUMNS
+])
 DEFAULT_CUT = dt.datetime(2022, 1, 1)
 
 
@@ -37,58 +35,18 @@ def extract_rows(commitments: DataFrame) -> DataFrame:
     )
 
 
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """One row per key: the latest last_modified (ties by the values); exact copies count once."""
-    return latest_rows(rows, COMMITMENT_KEY, ["last_modified"]).select(*TABLE_COLUMNS)
-
-
-def committed_version(spark: SparkSession, table: str) -> int | None:
-    """Newest committed version number, or None for an empty table.
-
-    Only a missing marker folder means an empty table; any other error is raised,
-    so that a merge never replaces a table that it couldn't read.
-    """
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/_commits")
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return None
-    markers = spark.read.schema("version long").json(f"{table}/_commits")
-    row = markers.agg(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of the table."""
-    version = committed_version(spark, table)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(f"{table}/v={version}").select(*TABLE_COLUMNS)
+    """The current row of every key."""
+    return read_merged(spark, table, "funding_year", TABLE_SCHEMA)
 
 
-def _commit(spark: SparkSession, table: str, version: int) -> None:
-    marker = spark.createDataFrame([(version,)], "version long")
-    marker.coalesce(1).write.mode("overwrite").json(f"{table}/_commits/version={version}")
-
-
-def write_version(spark: SparkSession, table: str, rows: DataFrame, version: int) -> None:
-    """Write a version folder (partitioned by funding year), then commit it."""
-    rows.write.mode("overwrite").partitionBy("funding_year").parquet(f"{table}/v={version}")
-    _commit(spark, table, version)
-
-
-def merge_extract(spark: SparkSession, table: str, delta: DataFrame) -> int:
-    """Merge delta rows into the table keeping the newest row per key; returns the new version.
+def merge_extract(table: str, delta: DataFrame) -> int | None:
+    """Merge a raw extract into the table; returns the new version.
 
     Rows of the delta replace a base row only when newer; new keys are
     inserted; nothing is deleted.
     """
-    version = committed_version(spark, table)
-    incoming = extract_rows(delta) if "post_discount" not in delta.columns else delta.select(*TABLE_COLUMNS)
-    if version is None:
-        merged, nxt = newest_rows(incoming), 0
-    else:
-        merged, nxt = newest_rows(read_current(spark, table).unionByName(incoming)), version + 1
-    write_version(spark, table, merged, nxt)
-    return nxt
+    return merge_newest(table, extract_rows(delta), COMMITMENT_KEY, ["last_modified"], "funding_year")
 
 
 def upsert_commitment_extract(spark: SparkSession, folder: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
@@ -97,16 +55,22 @@ def upsert_commitment_extract(spark: SparkSession, folder: str, cut: dt.datetime
     table = scratch_location(spark, "commitments_table")
     base = commitments.filter(F.col("last_modified") < F.lit(cut))
     delta = commitments.filter(~(F.col("last_modified") < F.lit(cut)))
-    merge_extract(spark, table, base)
-    merge_extract(spark, table, delta)
+    merge_extract(table, base)
+    merge_extract(table, delta)
     return read_current(spark, table)
 
 
-def _current_rows_sql() -> str:
-    from shelfnet.streaming.commitment_changes import STREAM_COMMITMENT_CHANGES_SQL
-
-    return STREAM_COMMITMENT_CHANGES_SQL
-
-
 # The merged table equals the newest row per key over the whole extract.
-UPSERT_COMMITMENT_EXTRACT_SQL = _current_rows_sql()
+UPSERT_COMMITMENT_EXTRACT_SQL = f"""
+SELECT {', '.join(COMMITMENT_KEY)},
+       CASE WHEN regexp_full_match(trim(post_discount_extended_eligible_line_item_costs),
+                                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(post_discount_extended_eligible_line_item_costs) AS DOUBLE) END AS post_discount,
+       form_471_frn_status_name, last_modified
+FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(COMMITMENT_KEY)}
+        ORDER BY last_modified DESC,
+                 CASE WHEN regexp_full_match(trim(post_discount_extended_eligible_line_item_costs),
+                                             '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      THEN CAST(trim(post_discount_extended_eligible_line_item_costs) AS DOUBLE) END DESC NULLS LAST,
+                 form_471_frn_status_name DESC NULLS LAST) AS _rn
+      FROM commitments) WHERE _rn = 1"""

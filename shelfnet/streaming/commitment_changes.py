@@ -4,48 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from shelfnet.functions.parse import parse_number
-from shelfnet.plans.base import COMMITMENT_KEY
 from shelfnet.sources.schemas import COMMITMENTS
 from shelfnet.sources.tables import table_path
-from shelfnet.streaming.latest_versions import (
-    current_table,
-    latest_version_stream,
-    run_to_table,
-    scratch_location,
-    stream_reader,
-    use_rocksdb_state,
-)
-
-CHANGE_VALUES = ["post_discount", "form_471_frn_status_name"]
-CHANGE_COLUMNS = [*COMMITMENT_KEY, "post_discount", "form_471_frn_status_name", "last_modified"]
-
-
-def commitment_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed change rows read as a stream from a folder (or file) of landed commitment extracts."""
-    raw = stream_reader(spark, source, COMMITMENTS, max_files_per_trigger)
-    return raw.select(
-        *COMMITMENT_KEY,
-        parse_number("post_discount_extended_eligible_line_item_costs").alias("post_discount"),
-        "form_471_frn_status_name",
-        "last_modified",
-    )
+from shelfnet.sources.upsert import UPSERT_COMMITMENT_EXTRACT_SQL, merge_extract, read_current
+from shelfnet.streaming.latest_versions import run_to_table, scratch_location, stream_reader
 
 
 def apply_commitment_changes(spark: SparkSession, source: str, target: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the change stream into ``target`` (restartable from ``checkpoint``) and return the current table."""
-    use_rocksdb_state(spark)
-    changes = commitment_change_stream(spark, source, max_files_per_trigger)
-    run_to_table(latest_version_stream(changes, COMMITMENT_KEY, "last_modified", CHANGE_VALUES), target, checkpoint)
-    schema = ", ".join([
-        "funding_year int", "application_number bigint", "form_471_line_item_number string",
-        "ros_entity_number bigint", "last_modified timestamp", "post_discount double",
-        "form_471_frn_status_name string",
-    ])
-    table = current_table(spark, target, schema, COMMITMENT_KEY, "last_modified")
-    return table.select(*CHANGE_COLUMNS)
+    """Merge landed extracts into the table ``target`` (restartable from ``checkpoint``) and return its current rows."""
+    changes = stream_reader(spark, source, COMMITMENTS, max_files_per_trigger)
+    run_to_table(changes, lambda batch: merge_extract(target, batch), checkpoint)
+    return read_current(spark, target)
 
 
 def stream_commitment_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,18 +24,5 @@ def stream_commitment_changes(spark: SparkSession, folder: str) -> DataFrame:
     return apply_commitment_changes(spark, table_path(folder, "commitments"), f"{base}/table", f"{base}/checkpoint")
 
 
-STREAM_COMMITMENT_CHANGES_SQL = f"""
-SELECT {', '.join(COMMITMENT_KEY)},
-       CASE WHEN regexp_full_match(trim(post_discount_extended_eligible_line_item_costs),
-                                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-            THEN CAST(trim(post_discount_extended_eligible_line_item_costs) AS DOUBLE) END AS post_discount,
-       form_471_frn_status_name, last_modified
-FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(COMMITMENT_KEY)}
-        ORDER BY last_modified DESC,
-                 CASE WHEN regexp_full_match(trim(post_discount_extended_eligible_line_item_costs),
-                                             '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-                      THEN CAST(trim(post_discount_extended_eligible_line_item_costs) AS DOUBLE) END DESC NULLS LAST,
-                 form_471_frn_status_name DESC NULLS LAST) AS _rn
-      FROM commitments) WHERE _rn = 1"""
-
-
+# Whatever the arrival order, the table equals a batch load of the same rows.
+STREAM_COMMITMENT_CHANGES_SQL = UPSERT_COMMITMENT_EXTRACT_SQL

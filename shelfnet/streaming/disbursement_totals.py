@@ -1,6 +1,6 @@
 """Running committed and disbursed totals per funding year from a stream of disbursement rows.
 
-Only current, funded versions count. Per funding request the state keeps
+Only current, funded versions count. Per funding request the table keeps
 the version with the latest ``last_modified``; a newer version replaces the
 request's earlier contribution, whatever order the rows arrive in.
 """
@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from shelfnet.functions.parse import parse_number
 from shelfnet.plans.base import FUNDED
 from shelfnet.plans.reconcile import CURRENT_DISBURSEMENTS_SQL, CURRENT_VERSION
+from shelfnet.sources.merged_table import merge_newest, read_merged
 from shelfnet.sources.schemas import DISBURSEMENTS
 from shelfnet.sources.tables import table_path
-from shelfnet.streaming.latest_versions import (
-    current_table,
-    latest_version_stream,
-    run_to_table,
-    scratch_location,
-    stream_reader,
-    use_rocksdb_state,
-)
+from shelfnet.streaming.latest_versions import run_to_table, scratch_location, stream_reader
 
-VALUES = ["funding_year", "funding_commitment_request", "total_authorized_disbursement"]
+#: Parts of the table; a merge rewrites those of its funding requests.
+PARTS = 16
 
 
 def disbursement_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,6 +31,7 @@ def disbursement_stream(spark: SparkSession, source: str, max_files_per_trigger:
         "funding_request_number", "last_modified", "funding_year",
         parse_number("funding_commitment_request").alias("funding_commitment_request"),
         parse_number("total_authorized_disbursement").alias("total_authorized_disbursement"),
+        F.pmod("funding_request_number", F.lit(PARTS)).cast("int").alias("part"),
     )
 
 
@@ -51,13 +47,11 @@ def year_totals(latest: DataFrame) -> DataFrame:
 def apply_disbursements(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the disbursement stream into ``target`` (restartable) and return the per-year totals."""
-    use_rocksdb_state(spark)
     rows = disbursement_stream(spark, source, max_files_per_trigger)
-    run_to_table(latest_version_stream(rows, ["funding_request_number"], "last_modified", VALUES), target, checkpoint)
-    schema = ("funding_request_number bigint, last_modified timestamp, funding_year int, "
-              "funding_commitment_request double, total_authorized_disbursement double")
-    latest = current_table(spark, target, schema, ["funding_request_number"], "last_modified")
-    return year_totals(latest)
+    run_to_table(
+        rows, lambda batch: merge_newest(target, batch, ["funding_request_number"], ["last_modified"], "part"), checkpoint
+    )
+    return year_totals(read_merged(spark, target, "part", rows.schema))
 
 
 def stream_disbursement_totals(spark: SparkSession, folder: str) -> DataFrame:

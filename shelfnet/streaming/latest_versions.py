@@ -1,28 +1,20 @@
-"""Keep the latest version of every key from a stream of change rows.
+"""Merge a stream of change rows into a table of current rows.
 
-The stream is aggregated per key with a native streaming aggregation whose
-state (one row per key: the largest ``(last_modified, values...)`` struct)
-lives in Spark's checkpointed state store, so arrival order, batch split and
-late rows do not matter and no watermark drops anything. In update mode each
-micro-batch emits the keys whose current version changed; ``foreachBatch``
-writes them to ``{target}/batch_id=<n>``, overwriting that folder if the
-batch is replayed after a failure, so the sink is exactly-once. The current
-table is the latest row per key over all written batches.
+Every micro-batch is merged into the target table (``merged_table``), which
+keeps the newest row per key. So arrival order and batch split do not matter,
+no watermark drops late rows, and no state has to be held between batches. A
+batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfnet.operators.rows import latest_rows
 from shelfnet.session import ensure_checkpoint_dir
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder of the cluster."""
@@ -46,46 +38,11 @@ def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def latest_version_stream(changes: DataFrame, key: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
-    """Streaming aggregation: per key the row with the largest ``order`` (ties by the values)."""
-    packed = F.struct(F.col(order), *[F.col(c) for c in values])
-    return changes.groupBy(*key).agg(F.max(packed).alias("_v")).select(
-        *key, F.col(f"_v.{order}").alias(order), *[F.col(f"_v.{c}").alias(c) for c in values]
-    )
-
-
-def run_to_table(
-    latest: DataFrame,
-    target: str,
-    checkpoint: str,
-    available_now: bool = True,
-    on_batch: Callable[[DataFrame, int], None] | None = None,
-) -> None:
-    """Run the stream until the available input is consumed, writing changed keys per micro-batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        if on_batch is not None:
-            on_batch(batch, batch_id)
-
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    query.awaitTermination()
-
-
-def current_table(spark: SparkSession, target: str, schema, key: Sequence[str], order: str) -> DataFrame:
-    """Latest row per key over every batch written to ``target``."""
-    written = spark.read.schema(schema).parquet(target)
-    written = written.select(*[c for c in written.columns if c != "batch_id"])
-    return latest_rows(written, key, [order])
+def run_to_table(changes: DataFrame, merge: Callable[[DataFrame], object], checkpoint: str) -> None:
+    """Run the stream until the available input is consumed, merging each micro-batch."""
 
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge(batch)
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap, unless a provider is already configured."""
-    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -19,6 +19,7 @@ TABLES = (
     "hand_matches",
     "c2_budgets",
     "state_population",
+    "landed_lines",
 )
 
 

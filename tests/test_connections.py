@@ -130,3 +130,22 @@ def test_speed_tier_transitions_counts_outlets_once(spark, dataset):
     assert list(out.columns) == ["ros_physical_state", "funding_year", "upgraded", "downgraded", "unchanged"]
     assert (out[["upgraded", "downgraded", "unchanged"]] >= 0).all().all()
     assert len(out) == len(out.drop_duplicates(["ros_physical_state", "funding_year"]))
+
+
+def test_wide_export_has_every_kept_connection(spark, dataset):
+    folder, _ = dataset
+    wide = c.wide_export(spark, folder).toPandas()
+    assert list(wide.columns) == [title for title, _ in c.WIDE_EXPORT_TITLES]
+    assert len(wide) == c.library_connections(spark, folder, 2022).count() > 0
+    assert set(wide["Funding Year"]) == {2022}
+    assert set(wide["Outlet Type"]) <= {"CE", "BR"}
+    best = c.best_connection(spark, folder).toPandas()
+    assert set(zip(wide["FSCSKEY"], wide["FSCS_SEQ"])) == set(zip(best["FSCSKEY"], best["FSCS_SEQ"]))
+
+
+def test_second_purpose_only_lacks_internet_access(spark, dataset):
+    folder, _ = dataset
+    wide = c.wide_export(spark, folder).toPandas()
+    internet = wide["Purpose"].str.startswith(c.INTERNET_ACCESS)
+    outlets = lambda rows: set(zip(rows["FSCSKEY"], rows["FSCS_SEQ"]))
+    assert outlets(c.second_purpose_only(spark, folder).toPandas()) == outlets(wide) - outlets(wide[internet])

@@ -10,6 +10,7 @@ from shelfnet.plans import reconcile as r
 from shelfnet.sources import ingest as i
 
 CASES = [
+    (r.recipient_disbursements, r.RECIPIENT_DISBURSEMENTS_SQL, ["ros_entity_number", "funding_year"]),
     (r.reconcile_disbursements, r.RECONCILE_DISBURSEMENTS_SQL, ["funding_request_number"]),
     (r.reconciliation_audit, r.RECONCILIATION_AUDIT_SQL, ["funding_request_number"]),
     (r.corrected_frn_commitments, r.CORRECTED_FRN_COMMITMENTS_SQL, ["funding_request_number"]),

@@ -71,11 +71,47 @@ def test_upsert_equals_full_load_and_is_idempotent(spark, dataset):
     raw = spark.read.parquet(f"{folder}/commitments.parquet")
     base = raw.filter(F.col("last_modified") < F.lit(u.DEFAULT_CUT))
     delta = raw.filter(F.col("last_modified") >= F.lit(u.DEFAULT_CUT))
-    u.merge_extract(spark, table, base)
+    assert u.merge_extract(table, base) == 0
     # A run that stopped after writing its folder but before committing is ignored and redone.
-    u.newest_rows(u.extract_rows(delta)).write.parquet(f"{table}/v=1")
-    assert u.committed_version(spark, table) == 0
-    u.merge_extract(spark, table, delta)
-    u.merge_extract(spark, table, delta)
+    u.extract_rows(delta).write.partitionBy("funding_year").parquet(f"{table}/merge=unfinished")
+    assert u.merge_extract(table, delta) == 1
+    assert u.merge_extract(table, delta) == 2
     final = u.read_current(spark, table).toPandas()
     assert_same(final[u.TABLE_COLUMNS], expected[u.TABLE_COLUMNS], COMMITMENT_KEY)
+
+
+def test_merge_rewrites_only_touched_parts(spark):
+    from shelfnet.sources.merged_table import committed_parts, merge_newest, read_merged
+
+    table = tempfile.mkdtemp(prefix="merge-") + "/t"
+    schema = "year int, id long, v string, at int"
+
+    def merge(*rows):
+        return merge_newest(table, spark.createDataFrame(rows, schema), ["year", "id"], ["at"], "year")
+
+    assert merge() is None
+    merge((2020, 1, "a", 1), (2021, 1, "b", 5), (2021, 2, None, 1))
+    _, before = committed_parts(spark, table)
+    merge((2021, 1, "older", 4), (2021, 2, "newer", 2), (2022, 9, "c", 1), (2022, 9, "c", 1))
+    _, after = committed_parts(spark, table)
+    assert after[2020] == before[2020] and after[2021] != before[2021]
+    rows = read_merged(spark, table, "year", spark.createDataFrame([], schema).schema).collect()
+    assert sorted(map(tuple, rows)) == [(2020, 1, "a", 1), (2021, 1, "b", 5), (2021, 2, "newer", 2), (2022, 9, "c", 1)]
+
+
+def test_unreadable_markers_stop_a_merge(spark):
+    import pytest
+
+    from shelfnet.sources.merged_table import merge_newest
+
+    table = tempfile.mkdtemp(prefix="merge-") + "/t"
+    rows = spark.createDataFrame([(1, 1)], "part int, at int")
+    merge_newest(table, rows, ["part"], ["at"], "part")
+    # A deliberately broken marker file, made for the test.
+    broken = f"{table}/_commits/broken.json.gz"
+    with open(broken, "wb") as f:
+        f.write(b"not gzip")
+    with pytest.raises(Exception):
+        merge_newest(table, rows, ["part"], ["at"], "part")
+    os.remove(broken)
+    assert merge_newest(table, rows, ["part"], ["at"], "part") == 1
