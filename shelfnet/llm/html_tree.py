@@ -27,7 +27,8 @@ SIDE_NAMES = set(
     popup modal overlay newsletter subscribe subscription signup login search share sharing social related recommended
     recommendations comment comments respond disqus reply replies pagination pager copyright complementary contentinfo""".split()
 )
-MAIN_ELEMENTS, MAIN_NAMES = {"article", "main"}, {"articlebody"}
+#: What marks an article; <main> and its role mark only the part of the page that holds it.
+ARTICLE_ELEMENTS, ARTICLE_NAMES = {"article"}, {"articlebody"}
 #: An opening tag ends an open element of the second set, unless one of the third lies in between.
 _SAME = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
 _SAME |= {"tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
@@ -41,6 +42,7 @@ class Element:
     key: int
     side: bool
     main: bool
+    article: bool
     children: list[str] = field(default_factory=list)
 
 
@@ -52,12 +54,13 @@ class Block:
     places: tuple[int, ...]
     side: bool
     main: bool
+    article: bool
 
 
 def read_page(html: str) -> tuple[list[Block], dict[int, tuple[int, str]]]:
     """Blocks of a page in order; per place the one above it and the row of tags below it (repeats once)."""
     pieces = _TAG.split(_SKIPPED.sub("", html))
-    root = Element("", 0, False, False)
+    root = Element("", 0, False, False, False)
     stack, blocks, tree = [root], [], {}
     text: list[str] = []
     owner = root
@@ -66,7 +69,7 @@ def read_page(html: str) -> tuple[list[Block], dict[int, tuple[int, str]]]:
         nonlocal text
         words = " ".join(unescape("".join(text)).split()) if text else ""
         if words:
-            blocks.append(Block(words, tuple(e.key for e in places), owner.side, owner.main))
+            blocks.append(Block(words, tuple(e.key for e in places), owner.side, owner.main, owner.article))
         text = []
 
     places: list[Element] = [root]
@@ -113,12 +116,13 @@ def read_page(html: str) -> tuple[list[Block], dict[int, tuple[int, str]]]:
             top = stack[-1]
             words = {w for m in _NAMES.finditer(attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())} if attributes else set()
             side = top.side or name in SIDE_ELEMENTS or name == "header" and not top.main or bool(words & SIDE_NAMES) and name not in ("html", "body")
-            main = top.main or name in MAIN_ELEMENTS or bool(words & MAIN_NAMES) or "main" in words and "role" in attributes
+            article = top.article or name in ARTICLE_ELEMENTS or bool(words & ARTICLE_NAMES)
+            main = top.main or article or name == "main" or "main" in words and "role" in attributes
             label = f"{name}.{'.'.join(sorted(words))}" if words else name
             if not top.children or top.children[-1] != label:
                 top.children.append(label)
             key = zlib.crc32(label.encode(), top.key) + (len(stack) << 32)
-            stack.append(Element(name, key, side, main and not side))
+            stack.append(Element(name, key, side, main and not side, article and not side))
         add(pieces[i + 3])
     end_block()
     pop_to(1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pandas as pd
@@ -22,7 +23,7 @@ from shelfnet.llm.html_tree import Block, read_page
 from shelfnet.session import written
 from shelfnet.sources.tables import table_path
 
-PLACES_SCHEMA = "host string, place long, above long, kind string, feature long, pages long"
+FEATURES_SCHEMA = "host string, content binary, features array<struct<place: long, above: long, kind: string, feature: long>>"
 #: How fast a branch's own layout outweighs what lies below it.
 ATTENUATION = 0.9
 
@@ -33,36 +34,40 @@ def host_of(url: Column) -> Column:
 
 
 def _features(pages: DataFrame) -> DataFrame:
-    """On how many pages each place has a layout ("tags") or a text ("text"); counted within each task first."""
+    """On how many pages each place has a layout ("tags") or a text ("text"); pages of a host with the same text count once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[tuple, int] = {}
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+            contents, features, offsets = [], [], [0]
+            for html in batch.column("html"):
                 blocks, tree = read_page(html.as_py() or "")
-                seen = {(host, place, above, "tags", crc32(tags.encode())) for place, (above, tags) in tree.items()}
-                seen |= {(host, b.places[-1], tree[b.places[-1]][0], "text", crc32(b.text.encode())) for b in blocks if not b.side}
-                for feature in seen:
-                    counts[feature] = counts.get(feature, 0) + 1
-            if counts:
-                columns = [*zip(*counts), counts.values()]
-                kinds = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["host", "place", "above", "kind", "feature", "pages"])
-
-    return pages.select("host", "html").mapInArrow(run, PLACES_SCHEMA)
+                contents.append(blake2b(" ".join(main_blocks(blocks, set())).encode("utf-8", "replace"), digest_size=16).digest())
+                seen = {(place, above, "tags", crc32(tags.encode())) for place, (above, tags) in tree.items()}
+                seen |= {(b.places[-1], tree[b.places[-1]][0], "text", crc32(b.text.encode())) for b in blocks if not b.side}
+                features += sorted(seen)
+                offsets.append(len(features))
+            if contents:
+                kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64())
+                rows = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*features), kinds)], ["place", "above", "kind", "feature"])
+                columns = [batch.column("host"), pa.array(contents, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)]
+                yield pa.RecordBatch.from_arrays(columns, ["host", "content", "features"])
+
+    # The least of the copies' lists stands for all, whatever order they come in.
+    contents = pages.select("host", "html").mapInArrow(run, FEATURES_SCHEMA).groupBy("host", "content").agg(F.min("features").alias("features"))
+    return contents.select("host", F.inline("features")).groupBy("host", "place", "above", "kind", "feature").agg(F.count("*").alias("n"))
 
 
 def unimportant_places(pages: DataFrame, least: float, least_pages: int) -> DataFrame:
     """Rows (host, places): topmost branches of each site's tree with an importance below ``least``.
 
-    With m pages, a layout that p of them share adds -p/m * log_m(p/m) to a
+    Pages with the same text count as one, so an article that was captured
+    many times doesn't look like furniture. With m pages, a layout that p of them share adds -p/m * log_m(p/m) to a
     place's importance, and a text found on k pages makes its place less
     important by log_m(k), averaged over its texts. A branch combines its own
     importance with that of the branches below it. Places on fewer than
     ``least_pages`` pages say too little and count as important.
     """
-    counts = _features(pages).groupBy("host", "place", "above", "kind", "feature").agg(F.sum("pages").alias("n"))
-    places = counts.groupBy("host", "place", "above", "kind").agg(
+    places = _features(pages).groupBy("host", "place", "above", "kind").agg(
         F.count("*").alias("features"), F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"), F.sum(F.log("n")).alias("log_n")
     )
 
@@ -93,8 +98,11 @@ def unimportant_places(pages: DataFrame, least: float, least_pages: int) -> Data
 
 
 def main_blocks(blocks: list[Block], removed: set[int]) -> list[str]:
-    """Texts of the blocks outside removed branches; only those of the article where the page marks one."""
-    left = [b for b in blocks if not b.side and removed.isdisjoint(b.places)]
+    """Texts of the blocks outside removed branches; only those of the main part where the page marks one.
+
+    Nothing is removed from what the page marks as its article.
+    """
+    left = [b for b in blocks if not b.side and (b.article or removed.isdisjoint(b.places))]
     marked = any(b.main for b in blocks)
     return [b.text for b in left if b.main or not marked]
 

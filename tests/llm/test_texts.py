@@ -74,6 +74,19 @@ def test_furniture_of_a_site_is_removed(spark):
     assert page_texts(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_articles_that_repeat_on_a_site_stay(spark):
+    def html(i: int, tag: str) -> str:
+        return f"<body><div><{tag}><h1>Title {i}</h1><h2>Summary</h2><p>{sentence(i, 20)}</{tag}></div>"
+
+    rows = [(i, "//one.org/a", html(1, "section")) for i in range(20)]
+    rows += [(100 + i, "//two.org/a", html(i % 2, "section")) for i in range(40)]
+    rows += [(200 + i, "//marked.org/a", html(i, "article")) for i in range(20)]
+    got = {r.page_id: r.text for r in page_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for first, article in ((0, lambda i: 1), (100, lambda i: i % 2), (200, lambda i: i)):
+        for i in range(20):
+            assert got[first + i] == f"Title {article(i)} Summary {sentence(article(i), 20)}"
+
+
 def test_reading_unclosed_markup():
     blocks, _ = read_page("A<!-- > -->B<p>one<p>two <i>th</i>ree<ul><li>x<li>y</ul><script>'</p>'</script><div class=ad>no</div>a < b")
     assert [b.text for b in blocks if not b.side] == ["AB", "one", "two three", "x", "y", "a < b"]
