@@ -5,7 +5,7 @@ import re
 from shelfnet.llm.decontamination import contaminated_documents
 from shelfnet.llm.html_tree import read_page
 from shelfnet.llm.languages import predicted_languages
-from shelfnet.llm.page_text import page_texts
+from shelfnet.llm.page_text import main_blocks, page_texts
 from shelfnet.llm.secrets import documents_with_secrets, find_secrets, guess_cost
 from tests.llm.conftest import sentence
 
@@ -87,6 +87,19 @@ def test_articles_that_repeat_on_a_site_stay(spark):
             assert got[first + i] == f"Title {article(i)} Summary {sentence(article(i), 20)}"
 
 
+def test_names_hide_only_side_matter():
+    def text(html: str) -> str:
+        return " ".join(main_blocks(read_page(html)[0], set()))
+
+    assert text("<div class='content has-sidebar'><p>Body</p><div class='sidebar'>Side</div></div>") == "Body"
+    assert text("<article class='post comments-open'><p>Body</p><div id=comments>Nice</div></article>") == "Body"
+    assert text("<article><header class='entry-header'><h1>Headline</h1></header><p>Body</p></article>") == "Headline Body"
+    assert text("<div>Shop</div><div class='widget'><article class='notice'><p>Body text</p><p class=ad-1>Buy</p></article></div>") == "Body text"
+    assert text("<div><p>A body without a mark</div><div id=comments><article class=comment>Nice</article></div>") == "A body without a mark"
+    assert text("<article>Body</article><div class='related'><article>A teaser for another page</article></div>") == "Body"
+    assert text("<aside><article>Teaser of a page</article></aside><p>Body") == "Body"
+
+
 def test_reading_unclosed_markup():
     blocks, _ = read_page("A<!-- > -->B<p>one<p>two <i>th</i>ree<ul><li>x<li>y</ul><script>'</p>'</script><div class=ad>no</div>a < b")
     assert [b.text for b in blocks if not b.side] == ["AB", "one", "two three", "x", "y", "a < b"]
