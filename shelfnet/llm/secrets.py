@@ -4,7 +4,8 @@ Known forms are assignments to credential names, access key ids and long
 hexadecimal strings. Beyond them, a value next to a credential word counts as
 a secret if an attacker would need many guesses for it. The guess cost is the
 cheapest way to build the value from common words, dates, repeats, keyboard
-walks and single characters.
+walks and single characters. Which words are common is counted over all
+documents, so that ordinary words after a credential word are no secrets.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfnet.session import written
 from shelfnet.sources.tables import table_path
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -40,9 +43,13 @@ flower cookie orange banana cheese chocolate pepper ginger tiger lion eagle falc
 pokemon matrix freedom whatever nothing killer money lucky golden silver diamond purple yellow green black white blue
 red house home family mother father sister brother baby angel heaven jesus happy smile magic music guitar player
 game online access manager service account private public database backup temp demo sample example pass word key
-token value string none null true false""".split()
+token value string none null true false invalid incorrect required expired missing wrong correct valid empty optional
+encrypted hashed stored needed unknown disabled enabled rejected accepted revoked case-sensitive""".split()
 _RANK = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
+#: The dictionary of a corpus has at most so many words, each of 3 to ``_LONGEST`` characters and from two documents or more.
+DICTIONARY_SIZE = 100_000
+_LONGEST = 24
+_WORD = re.compile(r"\b[^\W\d_]++(?:[-'][^\W\d_]++)*+\b")
 #: Digits and signs that stand for letters.
 _PLAIN = str.maketrans("013457@$!", "oleastasi")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
@@ -52,8 +59,8 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[
 _DIGIT, _LETTER, _SIGN = 1.0, math.log10(26), 1.5
 
 
-def guess_cost(value: str) -> float:
-    """Power of ten of the guesses that the cheapest split of ``value`` needs."""
+def guess_cost(value: str, ranks: Mapping[str, int] = _RANK) -> float:
+    """Power of ten of the guesses that the cheapest split of ``value`` needs; ``ranks`` numbers known words, the most common first."""
     low = value.lower()
     value = value if len(low) == len(value) else low
     plain = low.translate(_PLAIN)
@@ -67,7 +74,7 @@ def guess_cost(value: str) -> float:
         c, cost = low[i], best[i]
         offer(i + 1, cost + (_DIGIT if c.isdigit() else _LETTER if c.isalpha() else _SIGN))
         for end in range(i + 3, min(n, i + _LONGEST) + 1):
-            rank = _RANK.get(plain[i:end])
+            rank = ranks.get(plain[i:end])
             if rank:
                 changed = value[i:end] != plain[i:end]
                 offer(end, cost + math.log10(2 * rank) + changed)
@@ -88,7 +95,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, least_cost: float = 9.0) -> list[tuple[int, int, str]]:
+def find_secrets(text: str | None, least_cost: float = 9.0, ranks: Mapping[str, int] = _RANK) -> list[tuple[int, int, str]]:
     """Spans (start, rank of the kind in ``KINDS``, end) in code points, in order.
 
     ``guess`` spans cover only the value and never touch a span of a known form.
@@ -102,11 +109,46 @@ def find_secrets(text: str | None, least_cost: float = 9.0) -> list[tuple[int, i
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         for m in CONTEXT.finditer(text):
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".!?)"))
-            if all(end <= s or e <= start for s, _, e in found) and guess_cost(text[start:end]) >= least_cost:
+            if all(end <= s or e <= start for s, _, e in found) and guess_cost(text[start:end], ranks) >= least_cost:
                 found.append((start, 3, end))
     return sorted(found)
 
 
+def words_of(text: str) -> set[str]:
+    """Different words of a text in lower case, compounds also by their parts; values of credentials are left out."""
+    low = text.lower()
+    if any(word in low for word in CREDENTIAL_WORDS):
+        low = CONTEXT.sub(" ", low)
+    words = set(_WORD.findall(low))
+    words |= {part for word in words if "-" in word or "'" in word for part in re.split("[-']", word)}
+    return {word for word in words if 3 <= len(word) <= _LONGEST}
+
+
+def word_ranks(docs: DataFrame, size: int = DICTIONARY_SIZE) -> dict[str, int]:
+    """Ranks of the words that most documents have, and of ``COMMON_WORDS``.
+
+    At most ``size`` words are taken from the documents; of words that are
+    equally frequent either all or none are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter(word for text in batch.column("text") for word in words_of(text.as_py() or ""))
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "docs"])
+
+    counts = docs.select("text").mapInArrow(run, "word string, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
+    counts = written(docs.sparkSession, counts.filter("docs > 1"), "words")
+    least, taken = None, 0
+    for row in sorted(counts.groupBy("docs").agg(F.count("*").alias("words")).collect(), reverse=True):
+        taken += row.words
+        if taken > size:
+            break
+        least = row.docs
+    rows = counts.filter(F.col("docs") >= least).collect() if least else []
+    ranks = {row.word: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (-r.docs, r.word)))}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _RANK.items()}
+
+
 def documents_with_secrets(docs: DataFrame) -> DataFrame:
     """One row a document: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_guess.
 
@@ -114,12 +156,13 @@ def documents_with_secrets(docs: DataFrame) -> DataFrame:
     ``base_sha256`` is the digest of such a list of the known forms only. A
     null text has none.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                spans = find_secrets(text.as_py())
+                spans = find_secrets(text.as_py(), ranks=ranks.value)
                 known, every = (",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans if k < limit) for limit in (3, 4))
                 counts = [sum(k == kind for _, k, _ in spans) for kind in range(4)]
                 rows.append((*counts[:3], hashlib.sha256(known.encode()).hexdigest(), every, counts[3]))

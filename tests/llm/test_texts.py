@@ -6,7 +6,7 @@ from shelfnet.llm.decontamination import contaminated_documents
 from shelfnet.llm.html_tree import read_page
 from shelfnet.llm.languages import predicted_languages
 from shelfnet.llm.page_text import main_blocks, page_texts
-from shelfnet.llm.secrets import documents_with_secrets, find_secrets, guess_cost
+from shelfnet.llm.secrets import documents_with_secrets, find_secrets, guess_cost, word_ranks
 from tests.llm.conftest import sentence
 
 
@@ -49,6 +49,18 @@ def test_secrets(spark, docs):
     assert rows[5].spans == "" and rows[5].n_hex == 0 and len(rows) == 14
 
 
+def test_ordinary_words_are_no_secrets(spark):
+    # The credentials are made up for the test.
+    prose = ["The token is invalid.", "Sorry, your password is incorrect!", "The passphrase is untranslatable.", "A password is case-sensitive"]
+    secret = ["the password is qzkwvxjpf", "your password is qzkwvxjpf", "so the password is qzkwvxjpf"]
+    rows = [*prose, *secret, "An untranslatable word", "Untranslatable, they said", None]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.n_guess for r in documents_with_secrets(docs).collect()}
+    assert [got[i] for i in range(len(rows))] == [0] * 4 + [1] * 3 + [0] * 3
+    ranks = word_ranks(docs, size=2)
+    assert "untranslatable" not in ranks and ranks["the"] == 1
+
+
 def test_guess_cost_knows_patterns():
     for weak, strong in (("password1", "pqsfwxrd1"), ("qwertyuiop", "qzermyuxop"), ("aaaaaaaaaa", "abzaqaxaka"), ("19870412", "59871952")):
         assert guess_cost(weak) < guess_cost(strong)
