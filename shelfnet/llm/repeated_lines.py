@@ -71,13 +71,12 @@ def _may_be_close(one: Column, two: Column, edits: int) -> Column:
     return sum(apart, F.lit(0)) <= 2 * edits
 
 
-def close_lines(spark: SparkSession, lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """Pairs (a, b) of ids of different lines of at least ``least_chars`` characters within ``edits`` edits."""
+def _met_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs (a, b) of ids of lines that share a segment and may be within ``edits`` edits; some come more than once."""
     segments, looked_up = _keys(F.col("line"), edits)
-    long_lines = lines.filter(F.length("line") >= least_chars).select(F.xxhash64("line").alias("id"), "line")
     # Both kinds of keys travel in one column, so that Spark reads the lines and shuffles them once for both sides of the join.
     keys = F.concat(segments, looked_up).alias("keys")
-    keyed = long_lines.select("id", _letter_counts(F.col("line")).alias("letters"), keys)
+    keyed = lines.select("id", _letter_counts(F.col("line")).alias("letters"), keys)
     keyed = keyed.groupBy("id", "letters").agg(F.first("keys").alias("keys"))
     own, other = F.slice("keys", 1, edits + 1), F.slice("keys", F.lit(edits + 2), F.size("keys"))
     index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode(own).alias("key"))
@@ -87,21 +86,39 @@ def close_lines(spark: SparkSession, lines: DataFrame, edits: int, least_chars:
     probes = probes.withColumn("shorter", F.col("place") >= same_length).drop("place")
     met = (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & (F.col("shorter") | (F.col("a") < F.col("b")))
     met = met & _may_be_close(F.col("letters_a"), F.col("letters_b"), edits)
-    pairs = index.join(probes, met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = written(spark, pairs, "line-pairs")
+    return index.join(probes, met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def close_lines(spark: SparkSession, lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """Pairs (a, b) of ids of different lines within the edits that the shorter one allows.
+
+    Lines of ``least_chars`` characters or more allow ``edits`` edits, shorter
+    ones fewer in proportion.
+    """
+    levels = range(min(edits, 1), edits + 1)
+    shortest = {n: -(-least_chars * n // max(edits, 1)) for n in levels}  # characters from which on n edits are allowed
+    long_lines = lines.filter(F.length("line") >= shortest[levels[0]]).select(F.xxhash64("line").alias("id"), "line")
+    pairs = _met_lines(long_lines.filter(F.length("line") >= shortest[edits]), edits)
+    for n in levels[:-1]:
+        # The longer line of a pair may reach into the lengths that allow more.
+        pairs = pairs.union(_met_lines(long_lines.filter(F.length("line").between(shortest[n], shortest[n + 1] - 1 + n)), n))
+    pairs = written(spark, pairs.distinct(), "line-pairs")
     met = written(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-met")
     texts = written(spark, long_lines.join(met, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("two")), "b"
     )
-    return both.filter(F.levenshtein("one", "two", edits) >= 0).select("a", "b")
+    shorter = F.least(F.length("one"), F.length("two"))
+    allowed = sum(((shorter >= shortest[n]).cast("int") for n in levels if n), F.lit(0))
+    return both.filter(F.levenshtein("one", "two", edits).between(0, allowed)).select("a", "b")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2, least_chars: int = 40) -> DataFrame:
     """One row a line: doc_id, line_no, class_doc, class_line, n_copies, n_links, kept.
 
     Two lines are alike if they are equal or at most ``edits`` single-character
-    edits apart; lines shorter than ``least_chars`` characters must be equal.
+    edits apart. Lines shorter than ``least_chars`` characters allow fewer edits
+    in proportion: by default one from 20 characters on, and none below.
     A class holds all lines that are alike, directly or through others, and
     is named by its first line (smallest doc_id, then line_no), which is the
     one that is ``kept``. ``n_copies`` counts the lines of the class and

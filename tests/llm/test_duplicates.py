@@ -77,6 +77,14 @@ def test_components_of_chain_and_hub(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_short_lines_allow_fewer_edits(spark):
+    line = sentence(12, 40).replace(" ", "")
+    texts = [line[:25], f"{line[:12]},{line[12:25]}", f"{line[:3]}XY{line[5:25]}", line[30:69], f"{line[30:69]}!", f"{line[30:69]}!?", line[80:98], line[80:99]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.class_doc, r.n_links) for r in repeated_lines(spark, docs).collect()}
+    assert got == {0: (0, 1), 1: (0, 1), 2: (2, 0), 3: (3, 1), 4: (3, 2), 5: (3, 1), 6: (6, 0), 7: (7, 0)}
+
+
 def test_repeated_lines(spark):
     line = sentence(11, 12)
     texts = [f"{line}\nshort\n\n{line[:20]}X{line[20:]}", f"  {line[1:]} \nshore", None, "", f"{line[:5]}{line[8:]}Z"]
