@@ -26,6 +26,8 @@ from shelfnet.sources.tables import table_path
 FEATURES_SCHEMA = "host string, content binary, features array<struct<place: long, above: long, kind: string, feature: long>>"
 #: How fast a branch's own layout outweighs what lies below it.
 ATTENUATION = 0.9
+#: Chance that one more page looks or reads the same although the place holds content.
+COINCIDENCE = 0.25
 
 
 def host_of(url: Column) -> Column:
@@ -57,16 +59,25 @@ def _features(pages: DataFrame) -> DataFrame:
     return contents.select("host", F.inline("features")).groupBy("host", "place", "above", "kind", "feature").agg(F.count("*").alias("n"))
 
 
-def unimportant_places(pages: DataFrame, least: float, least_pages: int) -> DataFrame:
+def unimportant_places(pages: DataFrame, least: float) -> DataFrame:
     """Rows (host, places): topmost branches of each site's tree with an importance below ``least``.
 
     Pages with the same text count as one, so an article that was captured
     many times doesn't look like furniture. With m pages, a layout that p of them share adds -p/m * log_m(p/m) to a
     place's importance, and a text found on k pages makes its place less
     important by log_m(k), averaged over its texts. A branch combines its own
-    importance with that of the branches below it. Places on fewer than
-    ``least_pages`` pages say too little and count as important.
+    importance with that of the branches below it.
+
+    The fewer pages have a place, the more likely they are the same by
+    coincidence. This chance adds to the place's importance, and where it alone
+    reaches ``least`` the place counts as important. By default, what is the
+    same on three different pages is furniture.
     """
+
+    def weighed(importance: float, pages: int) -> float:
+        doubt = COINCIDENCE ** (pages - 1)
+        return 1.0 if doubt >= least else importance + (1 - importance) * doubt
+
     places = _features(pages).groupBy("host", "place", "above", "kind").agg(
         F.count("*").alias("features"), F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"), F.sum(F.log("n")).alias("log_n")
     )
@@ -80,9 +91,9 @@ def unimportant_places(pages: DataFrame, least: float, least_pages: int) -> Data
             pages = seen[r.place]
             if r.kind == "tags":
                 below.setdefault(r.above, []).append(r.place)
-                layout[r.place] = 1 - r.n_log_n / pages / math.log(pages) if pages >= least_pages else 1.0
+                layout[r.place] = weighed(1 - r.n_log_n / pages / math.log(max(pages, 2)), pages)
             else:
-                text[r.place] = 1 - min(1.0, r.log_n / r.features / math.log(pages)) if pages >= least_pages else 1.0
+                text[r.place] = weighed(1 - min(1.0, r.log_n / r.features / math.log(max(pages, 2))), pages)
         importance: dict[int, float] = {}
         for place in sorted(layout, reverse=True):  # deeper places have larger keys
             children = [importance[c] for c in below.get(place, ())]
@@ -107,15 +118,16 @@ def main_blocks(blocks: list[Block], removed: set[int]) -> list[str]:
     return [b.text for b in left if b.main or not marked]
 
 
-def page_texts(spark: SparkSession, pages: DataFrame, least: float = 0.1, least_pages: int = 10) -> DataFrame:
+def page_texts(spark: SparkSession, pages: DataFrame, least: float = 0.1) -> DataFrame:
     """One row a page: page_id, url, text, n_chars.
 
     ``text`` joins the blocks of the main text by blanks, with character
     references decoded and white space folded; it is empty for null or empty
-    html. Pages without a usable address form one site.
+    html. Pages without a usable address form one site. A page that is the only
+    one of its site keeps all text that its markup doesn't name as side matter.
     """
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    removed = written(spark, unimportant_places(rows, least, least_pages), "places")
+    removed = written(spark, unimportant_places(rows, least), "places")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -99,6 +99,15 @@ def test_articles_that_repeat_on_a_site_stay(spark):
             assert got[first + i] == f"Title {article(i)} Summary {sentence(article(i), 20)}"
 
 
+def test_furniture_of_small_sites_is_removed(spark):
+    def html(i: int) -> str:
+        return f"<body><div class=w{'abcdefghi'[i % 9]}><b>x</b></div><div><p>Our shop has everything.</div><section><h1>Title {i}</h1><p>{sentence(i, 20)}</section>"
+
+    rows = [(i, "//three.org/a", html(i)) for i in range(3)] + [(10, "//one.org/a", html(0))]
+    got = {r.page_id: r.text for r in page_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"x {'Our shop has everything. ' if i == 10 else ''}Title {i % 10} {sentence(i % 10, 20)}" for i in (0, 1, 2, 10)}
+
+
 def test_names_hide_only_side_matter():
     def text(html: str) -> str:
         return " ".join(main_blocks(read_page(html)[0], set()))
