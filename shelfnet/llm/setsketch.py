@@ -54,11 +54,11 @@ def log_likelihood(above, below, equal, size, sizes, jaccard: float) -> np.ndarr
 def plausible(sketch: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, jaccard: float) -> np.ndarray:
     """Which of ``others`` may reach the similarity ``jaccard`` with ``sketch``.
 
-    Compares the likelihood of ``jaccard`` with that of three quarters of it. The margin keeps
-    a pair that just reaches ``jaccard`` but for about one in ten thousand at 130 registers.
+    Compares the likelihood of ``jaccard`` with that of three quarters of it. At 130 registers the
+    margin loses about one in a million of the pairs with a similarity of exactly 0.8.
     """
     above, below = (sketch > others).sum(1), (sketch < others).sum(1)
     equal = len(sketch) - above - below
     args = above, below, equal, size, sizes
-    fits = log_likelihood(*args, jaccard) - log_likelihood(*args, 0.75 * jaccard) > -5
+    fits = log_likelihood(*args, jaccard) - log_likelihood(*args, 0.75 * jaccard) > -10
     return fits & (np.minimum(size, sizes) >= jaccard * np.maximum(size, sizes))

@@ -8,7 +8,7 @@ import numpy as np
 from shelfnet.llm.components import connected_components
 from shelfnet.llm.near_duplicates import near_duplicate_groups
 from shelfnet.llm.repeated_lines import repeated_lines, without_repeats
-from shelfnet.llm.setsketch import SetSketch
+from shelfnet.llm.setsketch import SetSketch, plausible
 from shelfnet.llm.shingles import ShingleSets, WordHasher, mix, shingle_sets
 from tests.llm.conftest import sentence
 
@@ -77,6 +77,14 @@ def test_components_of_chain_and_hub(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_pairs_at_the_limit_stay_plausible():
+    # Registers of two sets of nine that share eight are equal in 0.808 of all cases, and as often above as below.
+    others = np.random.default_rng(3).choice(np.array([99, 100, 101], np.uint8), (200_000, 130), p=[0.096, 0.808, 0.096])
+    kept = plausible(np.full(130, 100, np.uint8), others, 9, np.full(len(others), 9), 0.8)
+    assert (~kept).sum() < 4  # fewer than the two in 100,000 that share no bucket
+    assert not plausible(np.full(130, 100, np.uint8), np.full((1, 130), 99, np.uint8), 9, np.array([9]), 0.8).any()
+
+
 def test_short_lines_allow_fewer_edits(spark):
     line = sentence(12, 40).replace(" ", "")
     texts = [line[:25], f"{line[:12]},{line[12:25]}", f"{line[:3]}XY{line[5:25]}", line[30:69], f"{line[30:69]}!", f"{line[30:69]}!?", line[80:98], line[80:99]]
