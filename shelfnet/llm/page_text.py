@@ -59,6 +59,23 @@ def _features(pages: DataFrame) -> DataFrame:
     return contents.select("host", F.inline("features")).groupBy("host", "place", "above", "kind", "feature").agg(F.count("*").alias("n"))
 
 
+def shared_places(pages: DataFrame, least: float) -> DataFrame:
+    """One row a place that enough pages share to judge it; ``rare`` counts the other places right below it.
+
+    Places below a rare one are rare as well, and need no row either.
+    """
+    n, tags = F.col("n"), F.col("kind") == "tags"
+    places = _features(pages).groupBy("host", "place", "above").agg(
+        F.sum(F.when(tags, n)).alias("pages"), F.sum(F.when(tags, n * F.log(n))).alias("n_log_n"),
+        F.count(F.when(~tags, n)).alias("texts"), F.sum(F.when(~tags, F.log(n))).alias("log_n"),
+    )
+    rare = F.pow(F.lit(COINCIDENCE), F.col("pages") - 1) >= least
+    own = F.when(~rare, F.struct("above", "pages", "n_log_n", "texts", "log_n")).alias("own")
+    folded = places.select("host", F.when(rare, F.col("above")).otherwise(F.col("place")).alias("place"), own, rare.cast("int").alias("rare"))
+    folded = folded.groupBy("host", "place").agg(F.max("own").alias("own"), F.sum("rare").alias("rare"))
+    return folded.filter("own is not null").select("host", "place", "own.*", "rare")
+
+
 def unimportant_places(pages: DataFrame, least: float) -> DataFrame:
     """Rows (host, places): topmost branches of each site's tree with an importance below ``least``.
 
@@ -75,37 +92,31 @@ def unimportant_places(pages: DataFrame, least: float) -> DataFrame:
     """
 
     def weighed(importance: float, pages: int) -> float:
-        doubt = COINCIDENCE ** (pages - 1)
-        return 1.0 if doubt >= least else importance + (1 - importance) * doubt
-
-    places = _features(pages).groupBy("host", "place", "above", "kind").agg(
-        F.count("*").alias("features"), F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"), F.sum(F.log("n")).alias("log_n")
-    )
+        return importance + (1 - importance) * COINCIDENCE ** (pages - 1)
 
     def site(rows: pd.DataFrame) -> pd.DataFrame:
         layout: dict[int, float] = {}
         text: dict[int, float] = {}
         below: dict[int, list[int]] = {}
-        seen = rows[rows["kind"] == "tags"].set_index("place")["pages"].to_dict()
+        rare = dict(zip(rows["place"], rows["rare"]))
         for r in rows.itertuples():
-            pages = seen[r.place]
-            if r.kind == "tags":
-                below.setdefault(r.above, []).append(r.place)
-                layout[r.place] = weighed(1 - r.n_log_n / pages / math.log(max(pages, 2)), pages)
-            else:
-                text[r.place] = weighed(1 - min(1.0, r.log_n / r.features / math.log(max(pages, 2))), pages)
+            below.setdefault(r.above, []).append(r.place)
+            layout[r.place] = weighed(1 - r.n_log_n / r.pages / math.log(r.pages), r.pages)
+            if r.texts:
+                text[r.place] = weighed(1 - min(1.0, r.log_n / r.texts / math.log(r.pages)), r.pages)
         importance: dict[int, float] = {}
         for place in sorted(layout, reverse=True):  # deeper places have larger keys
             children = [importance[c] for c in below.get(place, ())]
-            weight = ATTENUATION ** len(children)
-            branch = (1 - weight) * layout[place] + weight * max(children, default=layout[place])
+            weight = ATTENUATION ** (len(children) + rare[place])
+            highest = 1.0 if rare[place] else max(children, default=layout[place])
+            branch = (1 - weight) * layout[place] + weight * highest
             importance[place] = max(branch, text.get(place, 0.0))
         low = {place for place, value in importance.items() if value < least}
         above = dict(zip(rows["place"], rows["above"]))
         top = [place for place in sorted(low) if above[place] not in low]
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "places": [top]}).iloc[: len(top)]
 
-    return places.groupBy("host").applyInPandas(site, "host string, places array<long>")
+    return shared_places(pages, least).groupBy("host").applyInPandas(site, "host string, places array<long>")
 
 
 def main_blocks(blocks: list[Block], removed: set[int]) -> list[str]:

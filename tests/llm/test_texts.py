@@ -5,7 +5,7 @@ import re
 from shelfnet.llm.decontamination import contaminated_documents
 from shelfnet.llm.html_tree import read_page
 from shelfnet.llm.languages import predicted_languages
-from shelfnet.llm.page_text import main_blocks, page_texts
+from shelfnet.llm.page_text import main_blocks, page_texts, shared_places
 from shelfnet.llm.secrets import documents_with_secrets, find_secrets, guess_cost, word_ranks
 from tests.llm.conftest import sentence
 
@@ -108,6 +108,12 @@ def test_furniture_of_small_sites_is_removed(spark):
     assert got == {i: f"x {'Our shop has everything. ' if i == 10 else ''}Title {i % 10} {sentence(i % 10, 20)}" for i in (0, 1, 2, 10)}
 
 
+def test_places_of_single_pages_are_folded(spark):
+    rows = [("a.org", f"<body><div class={'x' * (i + 1)}><p>{sentence(i, 9)}</div>") for i in range(30)]
+    got = shared_places(spark.createDataFrame(rows, "host string, html string"), 0.1).collect()
+    assert sorted((r.pages, r.rare) for r in got) == [(30, 0), (30, 30)]
+
+
 def test_names_hide_only_side_matter():
     def text(html: str) -> str:
         return " ".join(main_blocks(read_page(html)[0], set()))
