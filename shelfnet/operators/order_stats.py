@@ -87,7 +87,11 @@ def trimmed_mean(df: DataFrame, groups: Sequence[str], value: str, proportion: f
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Median per group (average of the two middle values for an even count); column ``median``."""
-    b = value_blocks(df, groups, value)
+    return median_of_blocks(value_blocks(df, groups, value), groups, value)
+
+
+def median_of_blocks(b: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``exact_median`` from the blocks of ``value_blocks``."""
     m1 = F.floor((F.col("n") + 1) / 2)
     m2 = F.ceil((F.col("n") + 1) / 2)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfnet.functions.classify import to_mbps
 from shelfnet.functions.parse import upper_trim
-from shelfnet.plans.base import library_estimates
+from shelfnet.operators.joins import null_safe_join
+from shelfnet.operators.rows import latest_rows
+from shelfnet.plans.base import CATEGORY1, CATEGORY2, MATCH_KEY, MERGED_MATCHES_SQL, library_estimates, library_estimates_sql, merged_matches
 from shelfnet.plans.connections import classified_connections
 from shelfnet.plans.survey import OUTLET_KEY, latest_outlets
 from shelfnet.session import written
@@ -161,3 +164,62 @@ def benchmark_by_library_group(spark: SparkSession, folder: str, year: int = 202
     best = classified_connections(spark, folder, year).join(locale, list(OUTLET_KEY), "left").select("benchmark", pairs)
     counts = best.groupBy("g.dimension", "g.group", "benchmark").agg(F.count("*").alias("libraries"))
     return counts.withColumn("share", F.col("libraries") / F.sum("libraries").over(Window.partitionBy("dimension", "group")))
+
+
+def funding_panel(outlets: DataFrame, estimates: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every open outlet and survey year with its funding; columns as in ``outlet_funding_panel``.
+
+    ``matches`` has one outlet at most for a recipient and state, so no
+    funding row counts twice.
+    """
+    surveyed = latest_rows(outlets, [*OUTLET_KEY, "PLS_YEAR"], []).filter(~F.col("STATSTRU").eqNullSafe(F.lit(3)))
+    rows = null_safe_join(estimates, matches.select(*MATCH_KEY, *OUTLET_KEY), MATCH_KEY)
+    category = F.col("chosen_category_of_service")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(category == name, F.col("estimate"))), F.lit(0.0))
+
+    download = to_mbps("download_speed", "form_471_download_speed_unit_name")
+    funded = written(rows.sparkSession, rows.groupBy(*OUTLET_KEY, "funding_year").agg(
+        F.count_distinct("ros_entity_number").alias("recipients"), total(CATEGORY1).alias("category1"), total(CATEGORY2).alias("category2"),
+        F.max(F.when(category == CATEGORY1, download)).alias("best_download_mbps"),
+    ), "outlet-funding")
+    # An outlet has few funding years: they travel as one array, so that years without a survey need no rows of their own.
+    years = funded.groupBy(*OUTLET_KEY).agg(F.collect_set("funding_year").alias("_years"))
+    panel = surveyed.join(funded.withColumnRenamed("funding_year", "PLS_YEAR"), [*OUTLET_KEY, "PLS_YEAR"], "left").join(years, list(OUTLET_KEY), "left")
+    return panel.select(
+        *OUTLET_KEY, "PLS_YEAR", "STABR", "C_OUT_TY", "LOCALE",
+        F.coalesce("recipients", F.lit(0)).alias("recipients"),
+        F.coalesce("category1", F.lit(0.0)).alias("category1"), F.coalesce("category2", F.lit(0.0)).alias("category2"),
+        "best_download_mbps", F.array_max(F.filter("_years", lambda y: y <= F.col("PLS_YEAR"))).alias("last_funded_year"),
+    )
+
+
+def outlet_funding_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open survey outlet in every survey year with its funding, best speed and last funded year.
+
+    The base table for participation studies: outlets without funding are in
+    it, and the last funded year also counts years in which the outlet was not
+    surveyed.
+    """
+    commitments, hand, prior, outlets = (read_table(spark, folder, n) for n in ("commitments", "hand_matches", "prior_matches", "pls_outlets"))
+    estimates = library_estimates(commitments, ["download_speed", "form_471_download_speed_unit_name"])
+    return funding_panel(outlets, estimates, merged_matches(hand, prior))
+
+
+OUTLET_FUNDING_PANEL_SQL = f"""
+WITH f AS (
+  SELECT m.FSCSKEY, m.FSCS_SEQ, e.*,
+         CASE form_471_download_speed_unit_name WHEN 'Gbps' THEN download_speed * 1000 WHEN 'Mbps' THEN download_speed END AS mbps
+  FROM {library_estimates_sql(["download_speed", "form_471_download_speed_unit_name"])} AS e
+  JOIN {MERGED_MATCHES_SQL} AS m
+    ON m.ros_entity_number = e.ros_entity_number AND m.ros_physical_state IS NOT DISTINCT FROM e.ros_physical_state)
+SELECT o.FSCSKEY, o.FSCS_SEQ, PLS_YEAR, STABR, C_OUT_TY, LOCALE,
+       count(DISTINCT ros_entity_number) FILTER (funding_year = PLS_YEAR) AS recipients,
+       coalesce(sum(estimate) FILTER (funding_year = PLS_YEAR AND chosen_category_of_service = '{CATEGORY1}'), 0) AS category1,
+       coalesce(sum(estimate) FILTER (funding_year = PLS_YEAR AND chosen_category_of_service = '{CATEGORY2}'), 0) AS category2,
+       max(mbps) FILTER (funding_year = PLS_YEAR AND chosen_category_of_service = '{CATEGORY1}') AS best_download_mbps,
+       max(funding_year) FILTER (funding_year <= PLS_YEAR) AS last_funded_year
+FROM (SELECT DISTINCT * FROM pls_outlets WHERE STATSTRU IS DISTINCT FROM 3) AS o
+LEFT JOIN f ON f.FSCSKEY = o.FSCSKEY AND f.FSCS_SEQ = o.FSCS_SEQ
+GROUP BY ALL"""

@@ -155,6 +155,11 @@ RECIPIENT_DISTRICTS = _struct(
     ("ros_congressional_district", S),
 )
 
+MATCH_EXCLUSIONS = T.StructType([
+    T.StructField("ros_entity_number", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "commitments": COMMITMENTS,
     "disbursements": DISBURSEMENTS,
@@ -166,4 +171,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "c2_budgets": C2_BUDGETS,
     "state_population": STATE_POPULATION,
     "recipient_districts": RECIPIENT_DISTRICTS,
+    "match_exclusions": MATCH_EXCLUSIONS,
 }

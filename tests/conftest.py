@@ -20,6 +20,7 @@ TABLES = (
     "c2_budgets",
     "state_population",
     "landed_lines",
+    "match_exclusions",
 )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfnet.plans import commitments, connections, matching, over_time
 from shelfnet.sources import upsert
-from shelfnet.sources.schemas import PLS_ENTITIES, PLS_OUTLETS
+from shelfnet.sources.schemas import COMMITMENTS, PLS_ENTITIES, PLS_OUTLETS
 
 
 def frame(spark, schema, rows: list[dict]):
@@ -67,13 +67,25 @@ def test_each_recipient_is_matched_by_one_source(spark, dataset):
 
 
 def test_a_merge_fails_when_its_markers_cannot_be_read(spark, scratch_dir, monkeypatch):
-    rows = spark.createDataFrame([(2020, 1, "1.1", 5, 1.0, "Funded", None)],
-                                 "funding_year int, application_number long, form_471_line_item_number string, ros_entity_number long, "
-                                 "post_discount double, form_471_frn_status_name string, last_modified timestamp")
+    rows = frame(spark, COMMITMENTS, [{"funding_year": 2020, "application_number": 1, "form_471_line_item_number": "1.1", "ros_entity_number": 5}])
     table = f"{scratch_dir}/merge-table"
-    upsert.merge_extract(spark, table, rows)
+    upsert.merge_extract(table, rows)
     with monkeypatch.context() as patch:
         patch.setattr(type(spark.read), "json", lambda *_: (_ for _ in ()).throw(PermissionError("markers")))
         with pytest.raises(PermissionError):
-            upsert.merge_extract(spark, table, rows)
+            upsert.merge_extract(table, rows)
     assert upsert.read_current(spark, table).count() == 1
+
+
+def test_panel_carries_the_last_funded_year(spark):
+    outlet = {"FSCSKEY": "A", "FSCS_SEQ": 1, "STABR": "TX"}
+    outlets = frame(spark, PLS_OUTLETS, [{**outlet, "PLS_YEAR": y, "STATSTRU": s} for y, s in ((2016, None), (2017, 1), (2020, 1), (2021, 3))])
+    columns = "ros_entity_number long, ros_physical_state string, funding_year int, chosen_category_of_service string, estimate double, download_speed double, form_471_download_speed_unit_name string"
+    estimates = spark.createDataFrame(
+        [(1, None, 2017, "Category1", 5.0, 2.0, "Gbps"), (1, None, 2017, "Category2", None, None, None), (2, "TX", 2017, "Category1", 1.0, 50.0, "Mbps"),
+         (1, None, 2018, "Category1", 9.0, 9.0, "Kbps"), (3, "TX", 2016, "Category1", 1.0, 1.0, "Mbps")], columns)
+    matches = spark.createDataFrame([(1, None, "A", 1), (2, "TX", "A", 1)], "ros_entity_number long, ros_physical_state string, FSCSKEY string, FSCS_SEQ int")
+    got = over_time.funding_panel(outlets, estimates, matches).orderBy("PLS_YEAR").collect()
+    assert [tuple(r)[2:3] + tuple(r)[6:] for r in got] == [
+        (2016, 0, 0.0, 0.0, None, None), (2017, 2, 6.0, 0.0, 2000.0, 2017), (2020, 0, 0.0, 0.0, None, 2018),
+    ]

@@ -45,7 +45,7 @@ def test_ingest_is_idempotent_and_partitioned(spark, small, scratch_dir):
     assert again.count() == n1 == i.ingest_commitments(spark, small).count()
     assert "funding_year" in again.columns
     q = spark.read.parquet(f"{out}/commitments_quarantine").collect()
-    assert {row.column_name for row in q} == set(i.COMMITMENT_NUMBER_COLUMNS)
+    assert {row.column_name for row in q} == {*i.COMMITMENT_NUMBER_COLUMNS, "ros_latitude", "ros_longitude"}
 
 
 def test_one_disbursement_row_per_frn(spark, dataset):
