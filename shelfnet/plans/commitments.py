@@ -31,6 +31,7 @@ from shelfnet.plans.base import (
     LIBRARY_RULE_SQL,
     RULE_COLUMNS,
 )
+from shelfnet.session import written
 from shelfnet.sources.tables import read_table
 
 ESTIMATE_COLUMNS = [
@@ -109,6 +110,7 @@ def commitment_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly totals per category with each category's share of the year, pivoted, plus a Total row."""
     est = library_estimates(_commitments(spark, folder))
     cells = est.groupBy("chosen_category_of_service", "funding_year").agg(_zero_sum("estimate").alias("commitment"))
+    cells = written(spark, cells, "category-years")
     year_total = cells.groupBy("funding_year").agg(F.sum("commitment").alias("year_total"))
     per_cat = cells.join(year_total, "funding_year").select(
         F.col("chosen_category_of_service").alias("category"),
@@ -118,7 +120,7 @@ def commitment_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
     totals = year_total.select(
         F.lit("Total").alias("category"), "funding_year",
-        F.col("year_total").alias("commitment"), F.lit(100.0).alias("pct"),
+        F.col("year_total").alias("commitment"), F.when(F.col("year_total") != 0, 100.0).alias("pct"),
     )
     wide = pivot_years(per_cat.unionByName(totals), ["category"], "funding_year", FUNDING_YEARS, ["commitment", "pct"])
     return wide.fillna(0.0, subset=[f"commitment_{y}" for y in FUNDING_YEARS])
@@ -133,7 +135,7 @@ long AS (
   SELECT category, c.funding_year, commitment,
          CASE WHEN year_total <> 0 THEN round_even(commitment * 100 / year_total, 1) END AS pct
   FROM cells c JOIN yt USING (funding_year)
-  UNION ALL SELECT 'Total', funding_year, year_total, 100.0 FROM yt)
+  UNION ALL SELECT 'Total', funding_year, year_total, CASE WHEN year_total <> 0 THEN 100.0 END FROM yt)
 SELECT category,
   {', '.join(f"coalesce(max(CASE WHEN funding_year = {y} THEN commitment END), 0) AS commitment_{y}, "
              f"max(CASE WHEN funding_year = {y} THEN pct END) AS pct_{y}" for y in FUNDING_YEARS)}
@@ -148,7 +150,7 @@ def state_year_commitment_pivot(spark: SparkSession, folder: str) -> DataFrame:
     )
     wide = pivot_years(cells, ["state"], "funding_year", FUNDING_YEARS, ["commitment"])
     cols = [f"commitment_{y}" for y in FUNDING_YEARS]
-    wide = wide.fillna(0.0, subset=cols)
+    wide = written(spark, wide.fillna(0.0, subset=cols), "state-years")
     total = wide.agg(*[F.sum(c).alias(c) for c in cols]).select(F.lit("Total").alias("state"), *cols)
     return wide.unionByName(total)
 

@@ -38,7 +38,6 @@ from shelfnet.plans.base import (
     NIF_TYPE,
     OUTLET_KEY,
     current_commitments,
-    current_funded,
     current_sql,
     latest_outlets,
     library_rows,
@@ -144,6 +143,10 @@ t AS (SELECT funding_year, {_tier_sql("'gigabit'")} AS tier, count(*) AS recipie
 SELECT *, round_even(recipients / sum(recipients) OVER (PARTITION BY funding_year) * 100, 1) AS share FROM t"""
 
 
+#: State of the rows that count the whole country.
+NATIONAL = "US"
+
+
 def gigabit_requests_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Library recipients requesting at least 1 Gbps down and up, per year and state and per year."""
     rows = _cat1_library_rows(spark, folder).select(
@@ -155,7 +158,10 @@ def gigabit_requests_by_year(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(F.when(F.col("_down"), F.col("ros_entity_number"))).alias("download_gig"),
         F.count_distinct(F.when(F.col("_up"), F.col("ros_entity_number"))).alias("upload_gig"),
         F.count_distinct("ros_entity_number").alias("recipients"),
-    ).filter(F.col("funding_year").isNotNull())
+        F.grouping("ros_physical_state").alias("_national"), F.grouping("funding_year").alias("_all_years"),
+    ).filter("_all_years = 0").withColumn(
+        "ros_physical_state", F.when(F.col("_national") == 1, NATIONAL).otherwise(F.col("ros_physical_state"))
+    ).drop("_national", "_all_years")
 
 
 def _gig_sql(speed: str, unit: str) -> str:
@@ -165,7 +171,8 @@ def _gig_sql(speed: str, unit: str) -> str:
 GIGABIT_REQUESTS_BY_YEAR_SQL = f"""
 WITH r AS (SELECT *, {_gig_sql("download_speed", "form_471_download_speed_unit_name")} AS dg,
                      {_gig_sql("upload_speed", "form_471_upload_speed_unit_name")} AS ug FROM {_cat1_library_sql()} AS x)
-SELECT funding_year, ros_physical_state, count(DISTINCT CASE WHEN dg THEN ros_entity_number END) AS download_gig,
+SELECT funding_year, CASE WHEN grouping(ros_physical_state) = 1 THEN '{NATIONAL}' ELSE ros_physical_state END AS ros_physical_state,
+       count(DISTINCT CASE WHEN dg THEN ros_entity_number END) AS download_gig,
        count(DISTINCT CASE WHEN ug THEN ros_entity_number END) AS upload_gig,
        count(DISTINCT ros_entity_number) AS recipients
 FROM r GROUP BY GROUPING SETS ((funding_year, ros_physical_state), (funding_year))"""
@@ -242,7 +249,7 @@ CONNECTION_COLUMNS = ["form_471_function_name", "form_471_product_name", "monthl
 
 
 def library_connections(spark: SparkSession, folder: str, year: int | None, extra: Sequence[str] = ()) -> DataFrame:
-    """Current funded category-1 rows of a year (every year for None) for matched central and branch outlets.
+    """Current funded category-1 rows of library recipients in a year (every year for None) with a matched central or branch outlet.
 
     With purpose and speeds. Keeps internet-access and data-connection
     purposes, drops miscellaneous functions, portable data plans, rows
@@ -251,10 +258,7 @@ def library_connections(spark: SparkSession, folder: str, year: int | None, extr
     """
     commitments, outlets, hand, prior = (read_table(spark, folder, n) for n in
                                          ("commitments", "pls_outlets", "hand_matches", "prior_matches"))
-    rows = current_funded(
-        commitments, ["chosen_category_of_service", "ros_entity_type", "ros_physical_state", *SPEED_COLUMNS,
-                      *CONNECTION_COLUMNS, *extra],
-    ).filter(F.col("chosen_category_of_service") == CATEGORY1)
+    rows = library_rows(commitments, [*SPEED_COLUMNS, *CONNECTION_COLUMNS, *extra]).filter(F.col("chosen_category_of_service") == CATEGORY1)
     purposes = ingest_line_purposes(spark, folder).select(
         "funding_year", "application_number", "form_471_line_item_number", "form_471_purpose_name"
     )
@@ -362,24 +366,22 @@ BEST_CONNECTION_COLUMNS = ["FSCSKEY", "FSCS_SEQ", "ros_entity_number", "form_471
 
 
 def best_connection(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
-    """One internet connection per matched library outlet of the year, classified by benchmark and upgrade class."""
-    return classified_connections(spark, folder, year).select(*BEST_CONNECTION_COLUMNS)
-
+    """One internet connection per matched library outlet of the year, classified by benchmark and upgrade class.
 
-def check_one_per_library(spark: SparkSession, folder: str, year: int = 2022) -> tuple[int, int]:
-    """Distinct outlets before the reduction and rows after it; they must agree."""
-    before = library_connections(spark, folder, year).select(*OUTLET_KEY).distinct().count()
-    after = best_connection(spark, folder, year).count()
-    if before != after:
-        raise ValueError(f"best connection: {after} rows for {before} libraries")
-    return before, after
+    Stops with an error unless there are as many rows as outlets with a connection.
+    """
+    rows = written(spark, library_connections(spark, folder, year), "library-connections")
+    best = written(spark, classified_connections(spark, folder, year, rows=rows).select(*BEST_CONNECTION_COLUMNS), "best-connections")
+    libraries, found = rows.select(*OUTLET_KEY).distinct().count(), best.count()
+    if libraries != found:
+        raise ValueError(f"best connection: {found} rows for {libraries} libraries")
+    return best
 
 
 def _library_connections_sql(year: int) -> str:
     return f"""(SELECT c.*, m.FSCSKEY, m.FSCS_SEQ, p.form_471_purpose_name, {DOWNLOAD_SQL} AS download_mbps,
           {UPLOAD_SQL} AS upload_mbps
-   FROM {current_sql(["chosen_category_of_service", "ros_entity_type", "ros_physical_state", *SPEED_COLUMNS,
-                      *CONNECTION_COLUMNS])} AS c
+   FROM {library_rows_sql([*SPEED_COLUMNS, *CONNECTION_COLUMNS])} AS c
    JOIN {MERGED_MATCHES_SQL} AS m USING (ros_entity_number, ros_physical_state)
    JOIN ({INGEST_LINE_PURPOSES_SQL}) AS p USING (funding_year, application_number, form_471_line_item_number)
    WHERE c.chosen_category_of_service = '{CATEGORY1}' AND c.funding_year = {year}
@@ -621,19 +623,20 @@ SELECT funding_year, ros_physical_state, cost FROM {_cost_sql()} AS c WHERE cost
 COST_DIMENSIONS = {
     "year": None,
     "purpose": "form_471_purpose_name",
+    "locale": "_locale",
     "function": "form_471_function_name",
     "org_type": "organization_entity_type_name",
 }
 
 
-def weighted_cost_rows(spark: SparkSession, folder: str, per_year: bool = False) -> DataFrame:
+def weighted_cost_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Matched category-1 library connections with monthly cost per Mbps, weight and purpose.
 
     One row per (recipient, outlet, year, application, line item) with a
-    known download speed, products for portable devices and maintenance
-    left out. ``w`` = 1 / rows of the same (recipient, function, product), so
-    a connection repeated over years weighs as one in the weighted mean;
-    with ``per_year`` the copies are counted within each funding year.
+    known download speed and product, products for portable devices and
+    maintenance left out. ``w`` = 1 / rows of the same (recipient, function,
+    product, year), so the copies of a connection weigh as one in the weighted
+    mean.
     """
     commitments, hand, prior = (read_table(spark, folder, n) for n in ("commitments", "hand_matches", "prior_matches"))
     rows = library_rows(commitments, [*SPEED_COLUMNS, "form_471_function_name", "form_471_product_name",
@@ -644,13 +647,13 @@ def weighted_cost_rows(spark: SparkSession, folder: str, per_year: bool = False)
     matched = latest_rows(matched, key, [], smallest=True)
     product = F.col("form_471_product_name")
     kept = matched.filter(
-        F.col("download_mbps").isNotNull() & F.coalesce(~product.isin(*EXCLUDED_COST_PRODUCTS), F.lit(True))
+        F.col("download_mbps").isNotNull() & ~product.isin(*EXCLUDED_COST_PRODUCTS)
     )
     purposes = ingest_line_purposes(spark, folder).select(
         "funding_year", "application_number", "form_471_line_item_number", "form_471_purpose_name"
     )
     kept = kept.join(purposes, ["funding_year", "application_number", "form_471_line_item_number"], "left")
-    same = ["ros_entity_number", "form_471_function_name", "form_471_product_name", *(["funding_year"] if per_year else [])]
+    same = ["ros_entity_number", "form_471_function_name", "form_471_product_name", "funding_year"]
     copies = kept.groupBy(*same).agg(F.count(F.lit(1)).alias("_copies"))
     weighted = null_safe_join(kept, copies, same)
     return weighted.withColumn("cost", safe_divide(F.col("monthly_cost"), F.col("download_mbps"))).withColumn(
@@ -684,8 +687,13 @@ def _by_dimension(dimensions: dict[str, str | None]) -> Column:
 
 
 def cost_per_mbps_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly cost per Mbps of matched library connections per year, and per purpose, function and applicant type."""
-    weighted = _written(spark, weighted_cost_rows(spark, folder), COST_DIMENSIONS)
+    """Monthly cost per Mbps of matched library connections per year, and per purpose, locale, function and applicant type.
+
+    The locale class is that of the outlet's latest survey row.
+    """
+    latest = latest_outlets(read_table(spark, folder, "pls_outlets"))
+    locales = latest.select(*OUTLET_KEY, locale_top_level("LOCALE").alias("_locale"))
+    weighted = _written(spark, weighted_cost_rows(spark, folder).join(locales, list(OUTLET_KEY), "left"), COST_DIMENSIONS)
     long = weighted.select("funding_year", "ros_entity_number", "cost", "w", _by_dimension(COST_DIMENSIONS)).select(
         "d.dimension", "funding_year", "d.group", "ros_entity_number", "cost", "w"
     )
@@ -709,14 +717,16 @@ WITH r AS (SELECT x.*, m.FSCSKEY, m.FSCS_SEQ FROM {_cat1_library_sql(["form_471_
                                                                       "monthly_recurring_unit_eligible_costs"])} AS x
            JOIN {MERGED_MATCHES_SQL} AS m USING (ros_entity_number, ros_physical_state)
            WHERE download_mbps IS NOT NULL
-             AND (form_471_product_name IS NULL
-                  OR form_471_product_name NOT IN ('Data plan for portable device', 'Maintenance and Technical Support'))),
+             AND form_471_product_name NOT IN ('Data plan for portable device', 'Maintenance and Technical Support')),
 k AS (SELECT r.*, p.form_471_purpose_name,
              CASE WHEN download_mbps <> 0 THEN monthly_cost / download_mbps END AS cost,
-             1.0 / count(*) OVER (PARTITION BY ros_entity_number, form_471_function_name, form_471_product_name) AS w
-      FROM r LEFT JOIN ({INGEST_LINE_PURPOSES_SQL}) AS p USING (funding_year, application_number, form_471_line_item_number)),
+             1.0 / count(*) OVER (PARTITION BY ros_entity_number, form_471_function_name, form_471_product_name, funding_year) AS w,
+             CASE o.LOCALE // 10 WHEN 1 THEN 'City' WHEN 2 THEN 'Suburban' WHEN 3 THEN 'Town' WHEN 4 THEN 'Rural' END AS locale
+      FROM r LEFT JOIN ({INGEST_LINE_PURPOSES_SQL}) AS p USING (funding_year, application_number, form_471_line_item_number)
+      LEFT JOIN {LATEST_OUTLETS_SQL} AS o USING (FSCSKEY, FSCS_SEQ)),
 l AS (SELECT 'year' AS dimension, funding_year, NULL::VARCHAR AS "group", ros_entity_number, cost, w FROM k
       UNION ALL SELECT 'purpose', funding_year, form_471_purpose_name, ros_entity_number, cost, w FROM k
+      UNION ALL SELECT 'locale', funding_year, locale, ros_entity_number, cost, w FROM k
       UNION ALL SELECT 'function', funding_year, form_471_function_name, ros_entity_number, cost, w FROM k
       UNION ALL SELECT 'org_type', funding_year, organization_entity_type_name, ros_entity_number, cost, w FROM k)
 SELECT dimension, funding_year, "group", min(cost) AS min, max(cost) AS max, avg(cost) AS mean,
@@ -770,12 +780,11 @@ def affordability_cost_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Cost per Mbps of library service connections per year and per purpose, locale, urban/rural status,
     applicant type and function.
 
-    The rows of ``weighted_cost_rows`` (copies counted within the year)
-    whose current purpose is not an applicant-owned fiber network, with the
+    The rows of ``weighted_cost_rows`` whose current purpose is not an applicant-owned fiber network, with the
     top-level locale class of the matched outlet; see ``affordability_summary``.
     """
     locales = outlet_locale_labels(spark, folder).select(*OUTLET_KEY, F.col("top_level").alias("_locale"))
-    weighted = weighted_cost_rows(spark, folder, per_year=True).join(locales, list(OUTLET_KEY), "left")
+    weighted = weighted_cost_rows(spark, folder).join(locales, list(OUTLET_KEY), "left")
     return affordability_summary(_written(spark, weighted, AFFORDABILITY_DIMENSIONS))
 
 
@@ -785,8 +794,7 @@ WITH r AS (SELECT x.*, m.FSCSKEY, m.FSCS_SEQ FROM {_cat1_library_sql(["form_471_
                                                                       "ros_urban_rural_status"])} AS x
            JOIN {MERGED_MATCHES_SQL} AS m USING (ros_entity_number, ros_physical_state)
            WHERE download_mbps IS NOT NULL
-             AND (form_471_product_name IS NULL
-                  OR form_471_product_name NOT IN ('Data plan for portable device', 'Maintenance and Technical Support'))),
+             AND form_471_product_name NOT IN ('Data plan for portable device', 'Maintenance and Technical Support')),
 k AS (SELECT r.*, p.form_471_purpose_name, loc.top_level AS locale,
              CASE WHEN download_mbps <> 0 THEN monthly_cost / download_mbps END AS cost,
              1.0 / count(*) OVER (PARTITION BY ros_entity_number, form_471_function_name, form_471_product_name,

@@ -2,8 +2,8 @@
 
 Per funding request (FRN) the line items of current, funded, category-1
 rows of Library, Library System and Consortium applicants are summed, one
-value per line item (the cost repeats on every recipient row; the row of the
-smallest recipient is taken). The sum is null as soon as one line item's
+value per line item (the cost repeats on every recipient row; the newest row
+is taken, of equally new ones the largest cost). The sum is null as soon as one line item's
 cost is unknown. Disbursements contribute the current, funded version of
 each FRN with the latest ``last_modified``.
 """
@@ -36,22 +36,13 @@ CURRENT_VERSION = "Current"
 
 
 def current_disbursements(disbursements: DataFrame) -> DataFrame:
-    """One current, funded row per FRN (latest last_modified), amounts parsed."""
+    """One current, funded row per FRN, amounts parsed: the newest, of equally new ones that with the largest amounts."""
     kept = disbursements.filter(
         (F.trim("form_version") == CURRENT_VERSION) & (F.col("form_471_frn_status_name") == FUNDED)
     )
-    latest = latest_rows(
-        kept.select("funding_request_number", "last_modified", "funding_year", "form_471_frn_status_name",
-                    "form_version", "funding_commitment_request", "total_authorized_disbursement"),
-        ["funding_request_number"], ["last_modified"],
-    )
-    return latest.select(
-        "funding_request_number",
-        "funding_year",
-        parse_number("funding_commitment_request").alias("funding_commitment_request"),
-        parse_number("total_authorized_disbursement").alias("total_authorized_disbursement"),
-        "last_modified",
-    )
+    amounts = ["funding_commitment_request", "total_authorized_disbursement"]
+    typed = kept.select("funding_request_number", "funding_year", *[parse_number(c).alias(c) for c in amounts], "last_modified")
+    return latest_rows(typed, ["funding_request_number"], ["last_modified", *amounts])
 
 
 def frn_commitments(commitments: DataFrame) -> DataFrame:
@@ -62,7 +53,7 @@ def frn_commitments(commitments: DataFrame) -> DataFrame:
          "post_discount_extended_eligible_line_item_costs"],
     ).filter((F.col("chosen_category_of_service") == CATEGORY1) & library_org())
     per_item = rows.groupBy("funding_request_number", "form_471_line_item_number").agg(
-        F.min(F.struct("ros_entity_number", "post_discount", "funding_year", "org_state")).alias("_r")
+        F.max(F.struct("last_modified", "post_discount", "funding_year", "org_state")).alias("_r")
     )
     return per_item.groupBy("funding_request_number").agg(
         F.min("_r.funding_year").alias("funding_year"),
@@ -140,9 +131,8 @@ CURRENT_DISBURSEMENTS_SQL = f"""(
          {_sql_parse("funding_commitment_request")} AS funding_commitment_request,
          {_sql_parse("total_authorized_disbursement")} AS total_authorized_disbursement, last_modified
   FROM (SELECT *, row_number() OVER (PARTITION BY funding_request_number
-          ORDER BY last_modified DESC, funding_year DESC NULLS LAST, form_471_frn_status_name DESC NULLS LAST,
-                   form_version DESC NULLS LAST, funding_commitment_request DESC NULLS LAST,
-                   total_authorized_disbursement DESC NULLS LAST) AS _rn
+          ORDER BY last_modified DESC, {_sql_parse("funding_commitment_request")} DESC NULLS LAST,
+                   {_sql_parse("total_authorized_disbursement")} DESC NULLS LAST, funding_year DESC) AS _rn
         FROM disbursements
         WHERE trim(form_version) = '{CURRENT_VERSION}' AND form_471_frn_status_name = '{FUNDED}') AS _d
   WHERE _rn = 1)"""
@@ -151,7 +141,8 @@ FRN_COMMITMENTS_SQL = f"""(
   SELECT funding_request_number, min(funding_year) AS funding_year, min(upper(trim(org_state))) AS org_state,
          CASE WHEN count(post_discount) = count(*) THEN sum(post_discount) END AS frn_commitment
   FROM (SELECT *, row_number() OVER (PARTITION BY funding_request_number, form_471_line_item_number
-                                     ORDER BY ros_entity_number) AS _rn
+                                     ORDER BY last_modified DESC, post_discount DESC NULLS LAST, funding_year DESC,
+                                              org_state DESC NULLS LAST) AS _rn
         FROM {current_sql(["funding_request_number", "chosen_category_of_service", "organization_entity_type_name",
                            "org_state", "post_discount_extended_eligible_line_item_costs"])} AS _c
         WHERE chosen_category_of_service = '{CATEGORY1}'
@@ -197,12 +188,7 @@ FROM {RECONCILIATION_SQL} AS r GROUP BY ALL"""
 
 def newest_payments(disbursements: DataFrame) -> DataFrame:
     """The payment of every funding request, from its newest current, funded row."""
-    amounts = ["funding_commitment_request", "total_authorized_disbursement"]
-    kept = disbursements.filter(
-        (F.trim("form_version") == CURRENT_VERSION) & (F.col("form_471_frn_status_name") == FUNDED)
-    ).select("funding_request_number", "last_modified", *[parse_number(c).alias(c) for c in amounts])
-    newest = latest_rows(kept, ["funding_request_number"], ["last_modified", *amounts])
-    return newest.select("funding_request_number", F.col("total_authorized_disbursement").alias("payment"))
+    return current_disbursements(disbursements).select("funding_request_number", F.col("total_authorized_disbursement").alias("payment"))
 
 
 def divided_payments(estimates: DataFrame, payments: DataFrame) -> DataFrame:

@@ -43,6 +43,10 @@ INGESTED_COMMITMENT_COLUMNS = [
 ]
 
 
+#: Of several versions of a row the largest stays, by these columns and then the others in order.
+VERSION_ORDER = ["last_modified", "post_discount", "form_471_frn_status_name"]
+
+
 def _blank_to_null(c: str) -> Column:
     t = F.trim(F.col(c))
     return F.when(t != "", t)
@@ -67,8 +71,7 @@ def ingest_commitments(spark: SparkSession, folder: str) -> DataFrame:
         *[parse_number(src).alias(dst) for src, dst in COMMITMENT_NUMBER_COLUMNS.items()],
         "last_modified",
     )
-    latest = latest_rows(typed, COMMITMENT_KEY, ["last_modified"])
-    return latest.select(*INGESTED_COMMITMENT_COLUMNS)
+    return latest_rows(typed.select(*INGESTED_COMMITMENT_COLUMNS), COMMITMENT_KEY, VERSION_ORDER)
 
 
 def commitment_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,9 +108,9 @@ WITH t AS (
          last_modified
   FROM commitments)
 SELECT {', '.join(INGESTED_COMMITMENT_COLUMNS)} FROM (
-  SELECT *, row_number() OVER (PARTITION BY {', '.join(COMMITMENT_KEY)} ORDER BY last_modified DESC,
-    {', '.join(f"{c} DESC NULLS LAST" for c in INGESTED_COMMITMENT_COLUMNS
-               if c not in COMMITMENT_KEY and c != "last_modified")}) AS _rn
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(COMMITMENT_KEY)} ORDER BY
+    {', '.join(f"{c} DESC NULLS LAST" for c in dict.fromkeys([*VERSION_ORDER, *INGESTED_COMMITMENT_COLUMNS])
+               if c not in COMMITMENT_KEY)}) AS _rn
   FROM t) WHERE _rn = 1"""
 
 

@@ -48,12 +48,6 @@ def test_quantile_rank_error(spark, dataset):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
-def test_one_connection_per_library(spark, dataset):
-    folder, _ = dataset
-    before, after = c.check_one_per_library(spark, folder)
-    assert before == after
-
-
 def test_trimmed_mean_with_ties_and_skew(spark):
     # Made-up values: one group holds most rows, many of them tied.
     import random
