@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfnet.llm.cells import deal, links_in_cells
 from shelfnet.llm.components import connected_components
+from shelfnet.llm.membership import possible_members
 from shelfnet.llm.setsketch import SetSketch, plausible
 from shelfnet.llm.shingles import WordHasher, mix, shingle_sets
 from shelfnet.session import written
@@ -97,6 +98,7 @@ def _links(families: DataFrame, docs: DataFrame, width: int, percent: int, block
     """Links (a, b) between the documents of each family, found on their full shingle sets."""
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    texts = possible_members(texts, "id", families.select("id"))  # most texts have no family and needn't travel
     members = texts.join(families.join(sizes, "component"), "id")
 
     def prepare(cell: pd.DataFrame):
