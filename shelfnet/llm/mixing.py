@@ -127,7 +127,7 @@ def mixed_documents(
     rounded up, and ``taken`` is copies * size. The words taken from a source
     differ from its ``target`` by less than one document. The choice depends
     only on the rows, so a repeated run agrees. Rows alike in doc_id, source
-    and size share one decision. Documents without words are taken once.
+    and size divide their copies evenly. Documents without words are taken once.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
     sizes = written(spark, docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")), "sizes")
@@ -137,11 +137,12 @@ def mixed_documents(
     due = alike.join(t, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "_due", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     )
-    copies = F.floor("_due")
+    # Rows that are alike have their copies in common; only the part of the last one is left to chance.
+    copies = F.floor(F.col("_due") * F.col("rows"))
     doc = F.struct("doc_id", "size", copies.alias("copies"), "source_size", "target", "rows")
     item = F.struct(
         (-F.col("size")).alias("largest_first"), F.xxhash64("doc_id", "size").alias("order"), doc.alias("doc"),
-        (F.col("size") * F.col("rows")).cast("double").alias("words"), (F.col("_due") - copies).alias("chance"),
+        F.col("size").cast("double").alias("words"), (F.col("_due") * F.col("rows") - copies).alias("chance"),
     )
     due = written(spark, due.select("source", "n_docs", item.alias("item")), "due")
     whole = due.filter("item.chance = 0").select("item.doc", F.lit(False).alias("up"))
@@ -157,7 +158,8 @@ def mixed_documents(
     luck = (F.pmod(F.xxhash64("item.order", F.lit("last")), F.lit(1 << 30)) + 0.5) / (1 << 30)
     settled.append(open_docs.select("item.doc", (luck < F.col("item.chance")).alias("up")))
     rows = reduce(DataFrame.union, settled).withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("doc.rows"))))
-    number = F.col("doc.copies") + F.col("up").cast("long")
+    total = F.col("doc.copies") + F.col("up").cast("long")
+    number = F.floor(total / F.col("doc.rows")) + (F.col("_row") <= total % F.col("doc.rows")).cast("long")
     return rows.select("doc.doc_id", "doc.size", "doc.source_size", "doc.target", number.alias("copies"), (number * F.col("doc.size")).alias("taken"))
 
 

@@ -74,6 +74,14 @@ def test_mix_meets_targets(spark, no_docs):
     assert mixed_documents(spark, no_docs, [1]).count() == 0
 
 
+def test_rows_alike_divide_their_copies(spark):
+    rows = [(1, "a", "w " * 20)] * 1000 + [(2 + i, "b", "w " * 10) for i in range(50)]
+    got = mixed_documents(spark, spark.createDataFrame(rows, "doc_id long, source string, text string"), [1, 2]).collect()
+    for ids in ({1}, set(range(2, 52))):
+        own = [r for r in got if r.doc_id in ids]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 20 and max(r.copies for r in own) - min(r.copies for r in own) <= 1
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 4) / 7]) for i in range(300)]
