@@ -69,7 +69,7 @@ class PassageSearch:
                 if items:
                     found |= items
                     if ends and at - length <= ends[-1] and starts[-1] <= at - length:
-                        ends[-1] = at
+                        ends[-1] = max(ends[-1], at)  # a longer string may have been found here before
                     else:
                         starts.append(at - length)
                         ends.append(at)

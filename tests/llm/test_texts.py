@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 
 from shelfnet.llm.decontamination import contaminated_documents
@@ -22,6 +23,29 @@ def test_passages(spark, docs, doc_rows):
         assert len(got) == len(doc_rows)
 
 
+def test_passages_equal_brute_force(spark):
+    rng = random.Random(4)
+
+    def text(most: int) -> str:
+        return " ".join(rng.choices("abc", k=rng.randint(0, most)))
+
+    items = [(i, text(9)) for i in range(12)] + [(50, "a b c"), (51, "a b c a b c a b c a")]
+    docs = [(i, text(14)) for i in range(400)] + [(900, "a b c a b c a b c a b c z")]
+    got = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), width=5)
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in got.collect()}
+    for doc, words in ((i, t.split()) for i, t in docs):
+        hit, found = set(), set()
+        for item, own in ((i, t.split()) for i, t in items):
+            n = min(5, len(own))
+            for window in {tuple(own[k : k + n]) for k in range(len(own) - n + 1)} if own else ():
+                for at in range(len(words) - n + 1):
+                    if tuple(words[at : at + n]) == window:
+                        hit |= set(range(at, at + n))
+                        found.add(item)
+        assert got[doc] == (len(words), len(hit), len(found)), words
+
+
+
 def test_languages(spark, no_docs):
     # Made-up languages: one of the letters a to e, one of u to z.
     def text(seed: int, letters: str) -> str:
