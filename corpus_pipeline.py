@@ -48,9 +48,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents so that the sources have their target sizes."""
-    mix = written(spark, mixed_documents(spark, docs, SOURCE_WEIGHTS).select(F.col("doc_id").alias("_mixed"), "copies"), "copies")
-    taken = docs.join(mix.filter("copies > 0").distinct(), F.col("doc_id").eqNullSafe(F.col("_mixed")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
+    mix = mixed_documents(spark, docs, SOURCE_WEIGHTS).groupBy(F.col("doc_id").alias("_mixed")).agg(
+        F.sum("copies").alias("_copies"), F.count("*").alias("_rows")
+    )
+    mix = written(spark, mix.filter("_copies > 0"), "copies")
+    # A row for each document is no table to broadcast, so the plan is the same at every size.
+    taken = docs.join(mix.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_mixed")))
+    # Rows that share an id divide its copies.
+    one_more = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_rows")) < F.col("_copies") % F.col("_rows")
+    taken = taken.withColumn("_times", F.floor(F.col("_copies") / F.col("_rows")) + one_more.cast("long"))
+    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))).alias("_copy")).select(*docs.columns)
 
 
 def as_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
