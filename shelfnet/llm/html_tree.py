@@ -21,7 +21,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that never hold the article, and whole names of classes, ids and roles that say the same of
 #: any element: "has-sidebar" is no sidebar.
-SIDE_ELEMENTS = set("head nav footer aside form select button menu dialog".split())
+SIDE_ELEMENTS = set("head nav footer aside select button menu dialog".split())
 SIDE_NAMES = set(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu
     breadcrumb breadcrumbs sidebar aside footer header masthead toolbar widget cookie cookies consent gdpr notice notices alert
@@ -52,6 +52,7 @@ class Element:
     main: bool
     article: bool
     within: bool = False
+    form: bool = False
     at: int = -1
     children: list[str] = field(default_factory=list)
 
@@ -65,6 +66,17 @@ class Block:
     side: bool
     main: bool
     article: bool
+    form: bool = False
+
+
+def _leave_out_forms(blocks: list[Block]) -> None:
+    """Make side matter of forms, unless they hold all marked articles or, without a mark, most of the text."""
+    inside, outside = ([b for b in blocks if b.form == form and not b.side] for form in (True, False))
+    weights = [(any(b.article for b in part), sum(len(b.text) for b in part)) for part in (inside, outside)]
+    if any(b.article for b in outside) or weights[0] <= weights[1]:
+        for block in inside:
+            block.side = True
+            block.main = block.article = False
 
 
 def read_page(html: str, trusted: frozenset[int] = frozenset()) -> tuple[list[Block], dict[int, tuple[int, str]]]:
@@ -86,7 +98,7 @@ def read_page(html: str, trusted: frozenset[int] = frozenset()) -> tuple[list[Bl
         nonlocal text
         words = " ".join(unescape("".join(text)).split()) if text else ""
         if words:
-            blocks.append(Block(words, tuple(e.key for e in places), owner.side, owner.main, owner.article))
+            blocks.append(Block(words, tuple(e.key for e in places), owner.side, owner.main, owner.article, owner.form))
             if hidden:
                 for e in places:
                     if e.at in hidden:
@@ -152,7 +164,7 @@ def read_page(html: str, trusted: frozenset[int] = frozenset()) -> tuple[list[Bl
             if not top.children or top.children[-1] != label:
                 top.children.append(label)
             key = zlib.crc32(label.encode(), top.key) + (len(stack) << 32)
-            stack.append(Element(name, key, side, main and not side, article and not side, within, i))
+            stack.append(Element(name, key, side, main and not side, article and not side, within, top.form or name == "form", i))
         add(pieces[i + 3])
     end_block()
     pop_to(1)
@@ -161,4 +173,5 @@ def read_page(html: str, trusted: frozenset[int] = frozenset()) -> tuple[list[Bl
         chars, _, around = max((chars, at, around) for at, (chars, around) in hidden.items())  # the innermost of equal ones
         if chars > sum(len(b.text) for b in blocks if not b.side):
             return read_page(html, around)
+    _leave_out_forms(blocks)
     return blocks, tree

@@ -120,13 +120,16 @@ def unimportant_places(pages: DataFrame, least: float) -> DataFrame:
 
 
 def main_blocks(blocks: list[Block], removed: set[int]) -> list[str]:
-    """Texts of the blocks outside removed branches; only those of the main part where the page marks one.
+    """Texts of the blocks outside removed branches; only those of the marked main part if it has most of the text.
 
-    Nothing is removed from what the page marks as its article.
+    A marked part with less text is a teaser beside an article without a
+    mark. Nothing is removed from what the page marks as its article.
     """
     left = [b for b in blocks if not b.side and (b.article or removed.isdisjoint(b.places))]
-    marked = any(b.main for b in blocks)
-    return [b.text for b in left if b.main or not marked]
+    marked = [b for b in left if b.main]
+    if 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in left):
+        left = marked
+    return [b.text for b in left]
 
 
 def page_texts(spark: SparkSession, pages: DataFrame, least: float = 0.1) -> DataFrame:
