@@ -98,7 +98,9 @@ def guess_cost(value: str, ranks: Mapping[str, int] = _RANK) -> float:
 def find_secrets(text: str | None, least_cost: float = 9.0, ranks: Mapping[str, int] = _RANK) -> list[tuple[int, int, str]]:
     """Spans (start, rank of the kind in ``KINDS``, end) in code points, in order.
 
-    ``guess`` spans cover only the value and never touch a span of a known form.
+    ``guess`` spans cover only the value and never touch an access key id or a
+    hexadecimal string. Inside an assignment they tell that its value is hard
+    to guess. The time for a value grows with its length.
     """
     if not text:
         return []
@@ -107,9 +109,10 @@ def find_secrets(text: str | None, least_cost: float = 9.0, ranks: Mapping[str,
     low = text.lower()
     if any(word in low for word in CREDENTIAL_WORDS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+        keys = [(s, e) for s, kind, e in found if kind]
         for m in CONTEXT.finditer(text):
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".!?)"))
-            if all(end <= s or e <= start for s, _, e in found) and guess_cost(text[start:end], ranks) >= least_cost:
+            if all(end <= s or e <= start for s, e in keys) and guess_cost(text[start:end], ranks) >= least_cost:
                 found.append((start, 3, end))
     return sorted(found)
 

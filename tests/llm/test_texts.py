@@ -69,6 +69,9 @@ def test_secrets(spark, docs):
     kinds = [(kind, text[start:end]) for start, kind, end in find_secrets(text)]
     assert kinds == [(0, "token = 'abcdefghij12"), (1, "AKIAABCDEFGHIJKLMN0"), (2, "0123456789abcdef"), (3, "xK9#vQ2m")]
     assert find_secrets("token: password: abcdefghijklmnop12") == []
+    assigned = "password=qZ7vKx9TbW3m password=password1234"
+    assert [(kind, assigned[start:end]) for start, kind, end in find_secrets(assigned)] == [
+        (0, "password=qZ7vKx9TbW3m"), (3, "qZ7vKx9TbW3m"), (0, "password=password1234")]
     rows = {r.doc_id: r for r in documents_with_secrets(docs).collect()}
     assert rows[5].spans == "" and rows[5].n_hex == 0 and len(rows) == 14
 
@@ -151,6 +154,18 @@ def test_names_hide_only_side_matter():
     assert text("<aside><article>Teaser of a page</article></aside><p>Body") == "Body"
 
 
+def test_forms_and_teasers_do_not_replace_the_article():
+    def text(html: str) -> str:
+        return " ".join(main_blocks(read_page(html)[0], set()))
+
+    body = "<h1>Headline</h1><p>A body of several words</p>"
+    assert text(f"<form action=x><nav>Menu</nav><div>{body}</div><button>Send</button></form>") == "Headline A body of several words"
+    assert text(f"<form><article>{body}</article></form><p>{'Notes below the page. ' * 9}</p>").startswith("Headline A body of several words")
+    assert text(f"<div>{body}</div><form><label>Your name</label><input></form>") == "Headline A body of several words"
+    assert text(f"<article>Short</article><form>{body}<article>A comment</article></form>") == "Short"
+    assert text(f"<div>{body}</div><div class='more-stories'><article>Teaser</article></div>") == "Headline A body of several words Teaser"
+
+
 def test_reading_unclosed_markup():
     blocks, _ = read_page("A<!-- > -->B<p>one<p>two <i>th</i>ree<ul><li>x<li>y</ul><script>'</p>'</script><div class=ad>no</div>a < b")
     assert [b.text for b in blocks if not b.side] == ["AB", "one", "two three", "x", "y", "a < b"]
