@@ -39,21 +39,14 @@ def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return (short * number + F.greatest(F.lit(0), number - longer_from)).cast("int"), short + (longer_from <= number).cast("int")
 
 
-def _keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Keys of the line's segments, and of its substrings that could be a segment of another line."""
-    length = F.length(line)
-
-    def key(less: int, number: int, shift: int) -> Column:
-        start, size = _segment(length - less, number, edits)
-        return F.xxhash64(length - less, F.lit(number), F.substring(line, start + shift + 1, size))
-
-    looked_up = [
-        key(less, number, shift)
+def _looked_up(edits: int) -> list[tuple[int, int, int]]:
+    """Segments that a line looks up, as (characters that the other line is shorter, number of its segment, shift)."""
+    return [
+        (less, number, shift)
         for less in range(edits + 1)
         for number in range(edits + 1)
         for shift in range(max(-number, less - (edits - number)), min(number, less + edits - number) + 1)
     ]
-    return F.array(*[key(0, number, 0) for number in range(edits + 1)]), F.array(*looked_up)
 
 
 def _letter_counts(line: Column) -> Column:
@@ -62,7 +55,7 @@ def _letter_counts(line: Column) -> Column:
     return sum((F.shiftleft((n % 64).cast("long"), 6 * i) for i, n in enumerate(counts)), F.lit(0).cast("long"))
 
 
-def _may_be_close(one: Column, two: Column, edits: int) -> Column:
+def _may_be_close(one: Column, two: Column, edits: Column) -> Column:
     """Whether letter counts allow so few edits: each edit changes two counts by one at most."""
     apart = []
     for i in range(len(COUNTED)):
@@ -71,50 +64,87 @@ def _may_be_close(one: Column, two: Column, edits: int) -> Column:
     return sum(apart, F.lit(0)) <= 2 * edits
 
 
-def _met_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of ids of lines that share a segment and may be within ``edits`` edits; some come more than once."""
-    segments, looked_up = _keys(F.col("line"), edits)
-    # Both kinds of keys travel in one column, so that Spark reads the lines and shuffles them once for both sides of the join.
-    keys = F.concat(segments, looked_up).alias("keys")
-    keyed = lines.select("id", _letter_counts(F.col("line")).alias("letters"), keys)
-    keyed = keyed.groupBy("id", "letters").agg(F.first("keys").alias("keys"))
-    own, other = F.slice("keys", 1, edits + 1), F.slice("keys", F.lit(edits + 2), F.size("keys"))
-    index = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode(own).alias("key"))
-    probes = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.posexplode(other).alias("place", "key_b"))
-    # Lines of one length look each other up, so one direction is enough; those keys come first.
-    same_length = sum(min(n, edits - n) * 2 + 1 for n in range(edits + 1))
-    probes = probes.withColumn("shorter", F.col("place") >= same_length).drop("place")
-    met = (F.col("key") == F.col("key_b")) & (F.col("a") != F.col("b")) & (F.col("shorter") | (F.col("a") < F.col("b")))
-    met = met & _may_be_close(F.col("letters_a"), F.col("letters_b"), edits)
-    return index.join(probes, met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def close_lines(spark: SparkSession, lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """Pairs (a, b) of ids of different lines within the edits that the shorter one allows.
-
-    Lines of ``least_chars`` characters or more allow ``edits`` edits, shorter
-    ones fewer in proportion.
+def _shortest(edits: int, least_chars: int) -> dict[int, int]:
+    """Per number of edits the characters from which on a line allows so many."""
+    return {n: -(-least_chars * n // max(edits, 1)) for n in range(min(edits, 1), edits + 1)}
+
+
+def _entries(lines: DataFrame, shortest: dict[int, int]) -> DataFrame:
+    """Rows (key, id, letters, own, shorter, edits): the segments that each different line looks up.
+
+    A line is indexed by those segments that it looks up in itself (``own``).
+    ``shorter`` marks segments of lines with fewer characters.
     """
-    levels = range(min(edits, 1), edits + 1)
-    shortest = {n: -(-least_chars * n // max(edits, 1)) for n in levels}  # characters from which on n edits are allowed
-    long_lines = lines.filter(F.length("line") >= shortest[levels[0]]).select(F.xxhash64("line").alias("id"), "line")
-    pairs = _met_lines(long_lines.filter(F.length("line") >= shortest[edits]), edits)
-    for n in levels[:-1]:
+    length, most = F.length("line"), max(shortest)
+    keys, kinds = [], []
+    for edits, least in shortest.items():
         # The longer line of a pair may reach into the lengths that allow more.
-        pairs = pairs.union(_met_lines(long_lines.filter(F.length("line").between(shortest[n], shortest[n + 1] - 1 + n)), n))
-    pairs = written(spark, pairs.distinct(), "line-pairs")
-    met = written(spark, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-met")
-    texts = written(spark, long_lines.join(met, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
+        fits = length >= least if edits == most else length.between(least, shortest[edits + 1] - 1 + edits)
+        for less, number, shift in _looked_up(edits):
+            start, size = _segment(length - less, number, edits)
+            key = F.xxhash64(F.lit(edits), length - less, F.lit(number), F.substring("line", start + shift + 1, size))
+            keys.append(F.when(fits, key))
+            kinds.append(F.struct(F.lit(less == 0 and shift == 0).alias("own"), F.lit(less > 0).alias("shorter"), F.lit(edits).alias("edits")))
+    keyed = lines.filter(length >= min(shortest.values())).select(
+        F.xxhash64("line").alias("id"), _letter_counts(F.col("line")).alias("letters"), F.array(*keys).alias("keys")
+    )
+    keyed = keyed.groupBy("id", "letters").agg(F.first("keys").alias("keys"))
+    entries = keyed.select("id", "letters", F.posexplode("keys").alias("place", "key")).filter("key is not null")
+    return entries.withColumn("kind", F.array(*kinds)[F.col("place")]).select("key", "id", "letters", "kind.*")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, shortest: dict[int, int]) -> DataFrame:
+    """The pairs (a, b) of ids whose texts are within the edits that the shorter one allows."""
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("two")), "b"
     )
     shorter = F.least(F.length("one"), F.length("two"))
-    allowed = sum(((shorter >= shortest[n]).cast("int") for n in levels if n), F.lit(0))
-    return both.filter(F.levenshtein("one", "two", edits).between(0, allowed)).select("a", "b")
+    allowed = sum(((shorter >= least).cast("int") for edits, least in shortest.items() if edits), F.lit(0))
+    return both.filter(F.levenshtein("one", "two", max(shortest)).between(0, allowed)).select(*pairs.columns)
+
+
+def line_groups(spark: SparkSession, lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """Rows (id, component): lines that others are like, with the smallest id that they reach over such links.
+
+    First, all lines that look up a segment are compared with one line that
+    has it. Where several lines have the segment, the rest of them are
+    compared only if their groups are still apart. So a large group of near
+    copies costs a few comparisons a line instead of one for each pair.
+    """
+    shortest = _shortest(edits, least_chars)
+    entries = _entries(lines, shortest)
+    first = entries.filter("own").groupBy("key").agg(
+        F.min(F.struct("id", "letters")).alias("first"), (F.min("id") != F.max("id")).alias("several")
+    )
+    met = entries.join(first, "key").filter("several or id <> first.id")
+    near = (F.col("id") != F.col("first.id")) & _may_be_close(F.col("letters"), F.col("first.letters"), F.col("edits"))
+    met = written(spark, met.select(*entries.columns, "several", F.when(near, F.col("first.id")).alias("near")), "lines-met")
+    ids = met.select("id").union(met.select("near")).distinct()
+    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(ids, "id", "left_semi")
+    texts = written(spark, texts.groupBy("id").agg(F.first("line").alias("line")), "line-texts")
+
+    pairs = met.filter("near is not null").select(F.least("id", "near").alias("a"), F.greatest("id", "near").alias("b")).distinct()
+    groups = connected_components(spark, _linked(pairs, texts, shortest))
+
+    left = met.filter("several").select(*entries.columns).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = written(spark, left, "lines-left")
+    apart = left.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    left = left.join(apart.select("key"), "key", "left_semi")
+    one = left.filter("own").select("key", F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.col("component").alias("component_a"))
+    two = left.select("key", F.col("id").alias("b"), "letters", "shorter", "edits", F.col("component").alias("component_b"))
+    # Lines of one length look each other up, so one direction is enough.
+    pairs = one.join(two, "key").filter((F.col("component_a") != F.col("component_b")) & (F.col("shorter") | (F.col("a") < F.col("b"))))
+    pairs = pairs.filter(_may_be_close(F.col("letters_a"), F.col("letters"), F.col("edits"))).select("a", "b", "component_a", "component_b")
+    links = _linked(written(spark, pairs.distinct(), "line-pairs"), texts, shortest)
+    joined = connected_components(spark, links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+
+    members = groups.union(joined.select("id", "id")).distinct()
+    outer = joined.select(F.col("id").alias("component"), F.col("component").alias("outer"))
+    return members.join(outer, "component", "left").select("id", F.coalesce("outer", "component").alias("component"))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2, least_chars: int = 40) -> DataFrame:
-    """One row a line: doc_id, line_no, class_doc, class_line, n_copies, n_links, kept.
+    """One row a line: doc_id, line_no, class_doc, class_line, n_copies, n_texts, kept.
 
     Two lines are alike if they are equal or at most ``edits`` single-character
     edits apart. Lines shorter than ``least_chars`` characters allow fewer edits
@@ -122,24 +152,26 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, edits: int = 2, least_c
     A class holds all lines that are alike, directly or through others, and
     is named by its first line (smallest doc_id, then line_no), which is the
     one that is ``kept``. ``n_copies`` counts the lines of the class and
-    ``n_links`` the other texts within reach of this line's text.
+    ``n_texts`` its different texts.
 
     ``line_no`` counts from 0. Null texts and blank lines give no rows. Lines
-    are told apart by 64-bit hashes.
+    are told apart by 64-bit hashes. Documents that share an id, or have none,
+    share their line numbers too, so the first line of a class may be kept in
+    each of them.
     """
     lines = split_lines(docs)
-    links = written(spark, close_lines(spark, lines, edits, least_chars), "line-links")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    groups = written(spark, connected_components(spark, links).join(degrees, "id"), "line-groups")
+    groups = written(spark, line_groups(spark, lines, edits, least_chars), "line-groups")
     places = written(spark, lines.select("doc_id", "line_no", F.xxhash64("line").alias("id")), "line-places")
     texts = places.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))
-    texts = texts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    linked = texts.filter("n_links is not null").groupBy("component").agg(F.min("first").alias("c_first"), F.sum("n").alias("c_n"))
+    texts = texts.join(groups, "id", "left")
+    linked = texts.filter("component is not null").groupBy("component").agg(
+        F.min("first").alias("c_first"), F.sum("n").alias("c_n"), F.count("*").alias("c_texts")
+    )
     named = texts.join(linked, "component", "left").select(
-        "id", F.coalesce("c_first", "first").alias("first"), F.coalesce("c_n", "n").alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "id", F.coalesce("c_first", "first").alias("first"), F.coalesce("c_n", "n").alias("n_copies"), F.coalesce("c_texts", F.lit(1)).alias("n_texts")
     )
     return places.join(named, "id").select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("class_doc"), F.col("first.line_no").alias("class_line"), "n_copies", "n_links",
+        "doc_id", "line_no", F.col("first.doc_id").alias("class_doc"), F.col("first.line_no").alias("class_line"), "n_copies", "n_texts",
         F.struct("doc_id", "line_no").eqNullSafe(F.col("first")).alias("kept"),
     )
 

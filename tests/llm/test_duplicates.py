@@ -89,8 +89,50 @@ def test_short_lines_allow_fewer_edits(spark):
     line = sentence(12, 40).replace(" ", "")
     texts = [line[:25], f"{line[:12]},{line[12:25]}", f"{line[:3]}XY{line[5:25]}", line[30:69], f"{line[30:69]}!", f"{line[30:69]}!?", line[80:98], line[80:99]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.class_doc, r.n_links) for r in repeated_lines(spark, docs).collect()}
-    assert got == {0: (0, 1), 1: (0, 1), 2: (2, 0), 3: (3, 1), 4: (3, 2), 5: (3, 1), 6: (6, 0), 7: (7, 0)}
+    got = {r.doc_id: (r.class_doc, r.n_texts) for r in repeated_lines(spark, docs).collect()}
+    assert got == {0: (0, 2), 1: (0, 2), 2: (2, 1), 3: (3, 3), 4: (3, 3), 5: (3, 3), 6: (6, 1), 7: (7, 1)}
+
+
+def test_line_classes_equal_brute_force(spark):
+    """Families of near copies, chains of them, and lines with common segments, by comparing all pairs."""
+    rng = random.Random(8)
+
+    def changed(line: str) -> str:
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "x", "yz"[rng.randint(0, 1)] + line[at]]) + line[at + 1 :]
+        return line
+
+    lines = []
+    for length in (12, 19, 20, 22, 38, 40, 41, 60):
+        start = sentence(length, 30)[:length].strip().ljust(length, "o")
+        family = [start]
+        family += [changed(start) for _ in range(12)]
+        for _ in range(12):
+            family.append(changed(family[-1]))
+        lines += family + [start[: length // 2] + sentence(length + i, 30)[: length // 2].strip() for i in range(6)]
+    lines = [line.strip() for line in lines]
+
+    def distance(one: str, two: str) -> int:
+        row = list(range(len(two) + 1))
+        for i, c in enumerate(one, 1):
+            last, row = row, [i]
+            for j, d in enumerate(two, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (c != d)))
+        return row[-1]
+
+    want = list(range(len(lines)))
+    for i, one in enumerate(lines):
+        for j, two in enumerate(lines[:i]):
+            shorter = min(len(one), len(two))
+            if want[i] != want[j] and distance(one, two) <= (shorter >= 20) + (shorter >= 40):
+                low, high = sorted((want[i], want[j]))
+                want = [low if x == high else x for x in want]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: (r.class_doc, r.n_copies, r.n_texts) for r in repeated_lines(spark, docs).collect()}
+    for i, first in enumerate(want):
+        same = [line for line, x in zip(lines, want) if x == first]
+        assert got[i] == (first, len(same), len(set(same))), lines[i]
 
 
 def test_repeated_lines(spark):
@@ -98,10 +140,10 @@ def test_repeated_lines(spark):
     texts = [f"{line}\nshort\n\n{line[:20]}X{line[20:]}", f"  {line[1:]} \nshore", None, "", f"{line[:5]}{line[8:]}Z"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     lines = repeated_lines(spark, docs)
-    got = {(r.doc_id, r.line_no): (r.class_doc, r.class_line, r.n_copies, r.n_links, r.kept) for r in lines.collect()}
+    got = {(r.doc_id, r.line_no): (r.class_doc, r.class_line, r.n_copies, r.n_texts, r.kept) for r in lines.collect()}
     assert got == {
-        (0, 0): (0, 0, 3, 2, True), (0, 1): (0, 1, 1, 0, True), (0, 3): (0, 0, 3, 1 + 1, False),
-        (1, 0): (0, 0, 3, 2, False), (1, 1): (1, 1, 1, 0, True), (4, 0): (4, 0, 1, 0, True),
+        (0, 0): (0, 0, 3, 3, True), (0, 1): (0, 1, 1, 1, True), (0, 3): (0, 0, 3, 3, False),
+        (1, 0): (0, 0, 3, 3, False), (1, 1): (1, 1, 1, 1, True), (4, 0): (4, 0, 1, 1, True),
     }
     left = {r.doc_id: r.text for r in without_repeats(docs, lines).collect()}
     assert left == {0: f"{line}\nshort\n", 1: "shore", 2: None, 3: "", 4: texts[4]}
