@@ -539,13 +539,21 @@ SELECT coalesce(l.state, s.state) AS state, coalesce(l.locale_top_level, s.local
 FROM l FULL JOIN s ON l.state IS NOT DISTINCT FROM s.state AND l.locale_top_level IS NOT DISTINCT FROM s.locale_top_level"""
 
 
+def open_outlets(outlets: DataFrame) -> DataFrame:
+    """Latest rows of the central and branch outlets that haven't closed."""
+    closed = F.coalesce(F.col("STATSTRU") == 3, F.lit(False))
+    return latest_outlets(outlets).filter(~closed & F.col("C_OUT_TY").isin(*OUTLET_TYPES))
+
+
+def funded_outlets(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """Keys of the outlets with a matched library recipient committed in the year."""
+    return matched_library_rows(spark, folder).filter(F.col("funding_year") == year).select(*OUTLET_KEY).distinct()
+
+
 def non_participants(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     """Open central and branch outlets with no matched library recipient committed in the year."""
     outlets, entities = _read(spark, folder, "pls_outlets", "pls_entities")
-    closed = F.coalesce(F.col("STATSTRU") == 3, F.lit(False))
-    candidates = latest_outlets(outlets).filter(~closed & F.col("C_OUT_TY").isin(*OUTLET_TYPES))
-    funded = matched_library_rows(spark, folder).filter(F.col("funding_year") == year).select(*OUTLET_KEY).distinct()
-    remaining = null_safe_join(candidates, funded, list(OUTLET_KEY), "left_anti")
+    remaining = null_safe_join(open_outlets(outlets), funded_outlets(spark, folder, year), list(OUTLET_KEY), "left_anti")
     population = latest_rows(entities.select("FSCSKEY", "PLS_YEAR", "POPU_LSA"), ["FSCSKEY"], ["PLS_YEAR"])
     return remaining.join(population.drop("PLS_YEAR"), "FSCSKEY", "left").select(
         *OUTLET_KEY, "STABR", "LIBNAME", "LOCALE", "POPU_LSA"
