@@ -69,8 +69,8 @@ def _shortest(edits: int, least_chars: int) -> dict[int, int]:
     return {n: -(-least_chars * n // max(edits, 1)) for n in range(min(edits, 1), edits + 1)}
 
 
-def _entries(lines: DataFrame, shortest: dict[int, int]) -> DataFrame:
-    """Rows (key, id, letters, own, shorter, edits): the segments that each different line looks up.
+def _entries(lines: DataFrame, shortest: dict[int, int]) -> tuple[DataFrame, dict[str, Column]]:
+    """Rows (key, id, letters, place): the segments that each different line looks up; and what a place means.
 
     A line is indexed by those segments that it looks up in itself (``own``).
     ``shorter`` marks segments of lines with fewer characters.
@@ -84,13 +84,14 @@ def _entries(lines: DataFrame, shortest: dict[int, int]) -> DataFrame:
             start, size = _segment(length - less, number, edits)
             key = F.xxhash64(F.lit(edits), length - less, F.lit(number), F.substring("line", start + shift + 1, size))
             keys.append(F.when(fits, key))
-            kinds.append(F.struct(F.lit(less == 0 and shift == 0).alias("own"), F.lit(less > 0).alias("shorter"), F.lit(edits).alias("edits")))
+            kinds.append((less == 0 and shift == 0, less > 0, edits))
     keyed = lines.filter(length >= min(shortest.values())).select(
         F.xxhash64("line").alias("id"), _letter_counts(F.col("line")).alias("letters"), F.array(*keys).alias("keys")
     )
     keyed = keyed.groupBy("id", "letters").agg(F.first("keys").alias("keys"))
     entries = keyed.select("id", "letters", F.posexplode("keys").alias("place", "key")).filter("key is not null")
-    return entries.withColumn("kind", F.array(*kinds)[F.col("place")]).select("key", "id", "letters", "kind.*")
+    meanings = {name: F.array(*map(F.lit, values))[F.col("place")] for name, values in zip(("own", "shorter", "edits"), zip(*kinds))}
+    return entries, meanings
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, shortest: dict[int, int]) -> DataFrame:
@@ -112,13 +113,14 @@ def line_groups(spark: SparkSession, lines: DataFrame, edits: int, least_chars:
     copies costs a few comparisons a line instead of one for each pair.
     """
     shortest = _shortest(edits, least_chars)
-    entries = _entries(lines, shortest)
-    first = entries.filter("own").groupBy("key").agg(
+    entries, meanings = _entries(lines, shortest)
+    first = entries.filter(meanings["own"]).groupBy("key").agg(
         F.min(F.struct("id", "letters")).alias("first"), (F.min("id") != F.max("id")).alias("several")
     )
-    met = entries.join(first, "key").filter("several or id <> first.id")
+    met = entries.join(first, "key").filter("several or id <> first.id").withColumns(meanings).drop("place")
+    columns = ["key", "id", "letters", *meanings]
     near = (F.col("id") != F.col("first.id")) & _may_be_close(F.col("letters"), F.col("first.letters"), F.col("edits"))
-    met = written(spark, met.select(*entries.columns, "several", F.when(near, F.col("first.id")).alias("near")), "lines-met")
+    met = written(spark, met.select(*columns, "several", F.when(near, F.col("first.id")).alias("near")), "lines-met")
     ids = met.select("id").union(met.select("near")).distinct()
     texts = lines.select(F.xxhash64("line").alias("id"), "line").join(ids, "id", "left_semi")
     texts = written(spark, texts.groupBy("id").agg(F.first("line").alias("line")), "line-texts")
@@ -126,7 +128,7 @@ def line_groups(spark: SparkSession, lines: DataFrame, edits: int, least_chars:
     pairs = met.filter("near is not null").select(F.least("id", "near").alias("a"), F.greatest("id", "near").alias("b")).distinct()
     groups = connected_components(spark, _linked(pairs, texts, shortest))
 
-    left = met.filter("several").select(*entries.columns).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = met.filter("several").select(*columns).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     left = written(spark, left, "lines-left")
     apart = left.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     left = left.join(apart.select("key"), "key", "left_semi")
