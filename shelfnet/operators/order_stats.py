@@ -8,7 +8,10 @@ down when one group holds a large share of the rows. Here:
    partial aggregation, so ties cost nothing;
 2. approximate quantile cuts per group (a small array per group) split each
    group's distinct values into buckets of similar size;
-3. cumulative counts come from a tiny per-(group, bucket) table plus a
+3. the blocks are written once with their bucket: the cuts are approximate
+   and come out differently when Spark computes them again, and blocks
+   counted in one bucket but placed in another would have wrong ranks;
+4. cumulative counts come from a tiny per-(group, bucket) table plus a
    window over one bucket, so every task holds at most a bucket.
 
 Each block then knows ``start``, the number of values below it, which gives
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfnet.operators.joins import null_safe_join
+from shelfnet.session import written
 
 DEFAULT_BUCKETS = 1024
 
@@ -59,7 +63,7 @@ def value_blocks(df: DataFrame, groups: Sequence[str], value: str, buckets: int
         F.sum("c").alias("n"),
     )
     bucketed = _count_below(null_safe_join(blocks, cuts, groups, "inner"), "_cuts", value, "_bucket", buckets - 1)
-    bucketed = bucketed.drop("_cuts")
+    bucketed = written(df.sparkSession, bucketed.drop("_cuts"), "value-buckets")
     per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum("c").alias("_bc"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_bc").over(before), F.lit(0))).drop("_bc")

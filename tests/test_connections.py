@@ -71,6 +71,18 @@ def test_trimmed_mean_with_ties_and_skew(spark):
     assert "nulls" not in got
 
 
+def test_value_blocks_keep_their_buckets(spark):
+    # Approximate cuts differ from one computation to the next; blocks counted by some and placed by others
+    # get wrong ranks, so nothing that is still to be computed may hold the cuts.
+    from shelfnet.operators.order_stats import value_blocks
+
+    df = spark.range(0, 50000, 1, 8).selectExpr("'g' AS g", "pmod(id * 7919, 50000) / 4D AS v")
+    blocks = value_blocks(df, ["g"], "v")
+    assert "percentile_approx" not in blocks._jdf.queryExecution().optimizedPlan().toString()
+    assert blocks.filter("start != v * 4 OR c != 1 OR n != 50000").count() == 0
+    assert blocks.count() == 50000
+
+
 def test_affordability_exclusions(spark):
     # Made-up weighted connection rows: one applicant-owned fiber line item, one without a
     # purpose, one Miscellaneous function and one plain service line item.
