@@ -147,6 +147,16 @@ def test_spread_join_equals_plain_join(spark):
         assert sorted(tuple(r) for r in spread) == plain
 
 
+def test_spread_join_broadcasts_the_dense_keys(spark):
+    from shelfnet.operators.joins import spread_join
+
+    left = spark.createDataFrame([(k % 7, k) for k in range(50)], "k long, l long")
+    right = spark.createDataFrame([(k % 5, k) for k in range(50)], "k long, r long")
+    plan = spread_join(left, right, ["k"], ["l"], ["r"], 1000)._jdf.queryExecution().sparkPlan().toString()
+    outer = [line for line in plan.splitlines() if "LeftOuter" in line]
+    assert len(outer) == 2 and all("BroadcastHashJoin" in line for line in outer)
+
+
 def test_zip_step_same_with_small_cells(spark, dataset):
     folder, _ = dataset
     recipients, places = m._recipients_and_outlets(spark, folder)
