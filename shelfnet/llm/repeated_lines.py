@@ -31,14 +31,6 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).filter("line <> ''")
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment when ``length`` characters are cut into ``edits + 1`` even ones."""
-    parts = edits + 1
-    short = F.floor(length / parts).cast("int")
-    longer_from = parts - (length - short * parts)
-    return (short * number + F.greatest(F.lit(0), number - longer_from)).cast("int"), short + (longer_from <= number).cast("int")
-
-
 def _looked_up(edits: int) -> list[tuple[int, int, int]]:
     """Segments that a line looks up, as (characters that the other line is shorter, number of its segment, shift)."""
     return [
@@ -70,26 +62,33 @@ def _shortest(edits: int, least_chars: int) -> dict[int, int]:
 
 
 def _entries(lines: DataFrame, shortest: dict[int, int]) -> tuple[DataFrame, dict[str, Column]]:
-    """Rows (key, id, letters, place): the segments that each different line looks up; and what a place means.
+    """Rows (key, id, place): the segments that each different line looks up; and what a place means.
 
     A line is indexed by those segments that it looks up in itself (``own``).
     ``shorter`` marks segments of lines with fewer characters.
+
+    Lengths and cuts are columns of their own, so that the keys stay short
+    expressions: the JVM never compiles a generated method of over 8000 bytes.
     """
-    length, most = F.length("line"), max(shortest)
-    keys, kinds = [], []
+    length, most = F.col("length"), max(shortest)
+    sized = lines.select("line", F.length("line").alias("length")).filter(length >= min(shortest.values()))
+    # Where a line, or one with fewer characters, is cut into even segments.
+    inner = {(edits, less, n): f"cut_{edits}_{less}_{n}" for edits in shortest for less in range(edits + 1) for n in range(1, edits + 1)}
+    sized = sized.withColumns({name: F.floor((length - less) * n / (edits + 1)).cast("int") for (edits, less, n), name in inner.items()})
+    keys, kinds = {}, []
     for edits, least in shortest.items():
         # The longer line of a pair may reach into the lengths that allow more.
         fits = length >= least if edits == most else length.between(least, shortest[edits + 1] - 1 + edits)
+        hashes = []
         for less, number, shift in _looked_up(edits):
-            start, size = _segment(length - less, number, edits)
-            key = F.xxhash64(F.lit(edits), length - less, F.lit(number), F.substring("line", start + shift + 1, size))
-            keys.append(F.when(fits, key))
+            start = F.col(inner[edits, less, number]) if number else F.lit(0)
+            end = F.col(inner[edits, less, number + 1]) if number < edits else length - less
+            hashes.append(F.xxhash64(F.lit(edits), length - less, F.lit(number), F.substring("line", start + (shift + 1), end - start)))
             kinds.append((less == 0 and shift == 0, less > 0, edits))
-    keyed = lines.filter(length >= min(shortest.values())).select(
-        F.xxhash64("line").alias("id"), _letter_counts(F.col("line")).alias("letters"), F.array(*keys).alias("keys")
-    )
-    keyed = keyed.groupBy("id", "letters").agg(F.first("keys").alias("keys"))
-    entries = keyed.select("id", "letters", F.posexplode("keys").alias("place", "key")).filter("key is not null")
+        keys[f"keys_{edits}"] = F.when(fits, F.array(*hashes)), F.array_repeat(F.lit(None).cast("long"), len(hashes))
+    keyed = sized.select(F.xxhash64("line").alias("id"), *[some.alias(name) for name, (some, _) in keys.items()]).distinct()
+    placed = F.concat(*[F.coalesce(name, none) for name, (_, none) in keys.items()])
+    entries = keyed.select("id", F.posexplode(placed).alias("place", "key")).filter("key is not null")
     meanings = {name: F.array(*map(F.lit, values))[F.col("place")] for name, values in zip(("own", "shorter", "edits"), zip(*kinds))}
     return entries, meanings
 
@@ -114,21 +113,21 @@ def line_groups(spark: SparkSession, lines: DataFrame, edits: int, least_chars:
     """
     shortest = _shortest(edits, least_chars)
     entries, meanings = _entries(lines, shortest)
-    first = entries.filter(meanings["own"]).groupBy("key").agg(
-        F.min(F.struct("id", "letters")).alias("first"), (F.min("id") != F.max("id")).alias("several")
-    )
-    met = entries.join(first, "key").filter("several or id <> first.id").withColumns(meanings).drop("place")
-    columns = ["key", "id", "letters", *meanings]
-    near = (F.col("id") != F.col("first.id")) & _may_be_close(F.col("letters"), F.col("first.letters"), F.col("edits"))
-    met = written(spark, met.select(*columns, "several", F.when(near, F.col("first.id")).alias("near")), "lines-met")
-    ids = met.select("id").union(met.select("near")).distinct()
-    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(ids, "id", "left_semi")
-    texts = written(spark, texts.groupBy("id").agg(F.first("line").alias("line")), "line-texts")
-
-    pairs = met.filter("near is not null").select(F.least("id", "near").alias("a"), F.greatest("id", "near").alias("b")).distinct()
+    first = entries.filter(meanings["own"]).groupBy("key").agg(F.min("id").alias("first"), (F.min("id") != F.max("id")).alias("several"))
+    met = entries.join(first, "key").filter("several or id <> first").withColumns(meanings).drop("place")
+    met = written(spark, met, "lines-met")
+    ids = met.select("id").union(met.select("first")).distinct()
+    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+    texts = written(spark, texts.withColumn("letters", _letter_counts(F.col("line"))), "line-texts")
+    letters = texts.select("id", "letters")
+
+    pairs = met.filter("id <> first").select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b"), "edits").distinct()
+    pairs = pairs.join(letters.toDF("a", "letters_a"), "a").join(letters.toDF("b", "letters_b"), "b")
+    pairs = pairs.filter(_may_be_close(F.col("letters_a"), F.col("letters_b"), F.col("edits"))).select("a", "b").distinct()
     groups = connected_components(spark, _linked(pairs, texts, shortest))
 
-    left = met.filter("several").select(*columns).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = met.filter("several").drop("first", "several").join(letters, "id")
+    left = left.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     left = written(spark, left, "lines-left")
     apart = left.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     left = left.join(apart.select("key"), "key", "left_semi")

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from shelfnet.llm.near_duplicates import near_duplicate_groups
-from shelfnet.llm.repeated_lines import repeated_lines, without_repeats
+from shelfnet.llm.repeated_lines import _entries, _shortest, repeated_lines, split_lines, without_repeats
 from shelfnet.llm.setsketch import SetSketch, plausible
 from shelfnet.llm.shingles import ShingleSets, WordHasher, mix, shingle_sets
 from shelfnet.operators.components import connected_components
@@ -85,6 +85,18 @@ def test_pairs_at_the_limit_stay_plausible():
     assert not plausible(np.full(130, 100, np.uint8), np.full((1, 130), 99, np.uint8), 9, np.array([9]), 0.8).any()
 
 
+def test_line_segments_compile(spark, docs, capsys):
+    """The JVM leaves generated methods of over 8000 bytes uncompiled, which takes several times as long a line."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the adaptive plan shows no code before it runs
+    try:
+        _entries(split_lines(docs), _shortest(2, 40))[0].explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_short_lines_allow_fewer_edits(spark):
     line = sentence(12, 40).replace(" ", "")
     texts = [line[:25], f"{line[:12]},{line[12:25]}", f"{line[:3]}XY{line[5:25]}", line[30:69], f"{line[30:69]}!", f"{line[30:69]}!?", line[80:98], line[80:99]]
